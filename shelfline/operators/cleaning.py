@@ -269,14 +269,13 @@ def sequential_ids(df: DataFrame, order: Sequence[Column], prefix: str, width: i
     with one row per partition).  No global window, so no single task sees all
     rows.  Numbers wider than ``width`` keep all their digits.
     """
-    from shelfline.session import shared_dir
+    from shelfline.session import materialize
 
     spark = df.sparkSession
-    shared_dir(spark)
     keys = [f"_k{i}" for i in range(len(order))]
     keyed = df.select("*", *[o.alias(k) for o, k in zip(order, keys)])
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fixed = keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    fixed = materialize(keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     local = (fixed.withColumn("_pid", F.spark_partition_id())
              .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

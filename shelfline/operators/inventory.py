@@ -46,9 +46,7 @@ def stock_grid(products: DataFrame, warehouses: DataFrame, demand: DataFrame, re
     """
     span = (demand.select("date").unionByName(receipts.select("date"))
             .agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")))
-    keys = (products.select("product_id").distinct()
-            .crossJoin(F.broadcast(warehouses.select("warehouse_id").distinct())))
-    grid = (keys.crossJoin(F.broadcast(span))
+    grid = (grid_keys(products, warehouses).crossJoin(F.broadcast(span))
             .select(*KEY, F.explode(F.sequence("_lo", "_hi")).alias("date")))
     return (grid.join(demand, [*KEY, "date"], "left").join(receipts, [*KEY, "date"], "left")
             .select(*KEY, "date",
@@ -56,10 +54,15 @@ def stock_grid(products: DataFrame, warehouses: DataFrame, demand: DataFrame, re
                     F.coalesce("received_units", F.lit(0)).cast("bigint").alias("received_units")))
 
 
-def opening_stock(grid: DataFrame, demand: DataFrame, cover_days: int = 15, floor_units: int = 10) -> DataFrame:
-    """floor(max(10, mean x cover_days)) per grid key; the mean is over days with sales, 10 without."""
+def grid_keys(products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Every product paired with every warehouse: the two dimension tables' product."""
+    return (products.select("product_id").distinct()
+            .crossJoin(F.broadcast(warehouses.select("warehouse_id").distinct())))
+
+
+def opening_stock(keys: DataFrame, demand: DataFrame, cover_days: int = 15, floor_units: int = 10) -> DataFrame:
+    """floor(max(10, mean x cover_days)) per key; the mean is over days with sales, 10 without."""
     mean = demand.groupBy(*KEY).agg(F.avg("demand_units").alias("_mean"))
-    keys = grid.select(*KEY).distinct()
     value = F.floor(F.greatest(F.lit(float(floor_units)),
                                F.coalesce(F.col("_mean"), F.lit(float(floor_units))) * cover_days))
     return keys.join(mean, KEY, "left").select(*KEY, value.cast("bigint").alias("opening_stock"))
@@ -95,28 +98,31 @@ def _roll_with_shrink(shrink_rate: float):
     def roll(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable")
         n = len(pdf)
-        demand = pdf["demand_units"].to_numpy(dtype=np.int64)
-        received = pdf["received_units"].to_numpy(dtype=np.int64)
-        opening = np.empty(n, np.int64)
-        damaged = np.empty(n, np.int64)
-        sold = np.empty(n, np.int64)
-        closing = np.empty(n, np.int64)
+        demand = pdf["demand_units"].tolist()
+        received = pdf["received_units"].tolist()
+        opening, damaged, sold, closing = [0] * n, [0] * n, [0] * n, [0] * n
         balance = int(pdf["opening_stock"].iloc[0]) if n else 0
         for i in range(n):
             opening[i] = balance
-            dmg = min(int(np.rint(balance * shrink_rate)), balance)
-            available = max(balance + int(received[i]) - dmg, 0)
-            s = min(int(demand[i]), available)
-            damaged[i], sold[i] = dmg, s
+            # round() on a float rounds half to even.
+            dmg = min(round(balance * shrink_rate), balance)
+            available = balance + received[i] - dmg
+            if available < 0:
+                available = 0
+            s = demand[i] if demand[i] < available else available
+            damaged[i] = dmg
+            sold[i] = s
             balance = available - s
             closing[i] = balance
-        stockout = demand - sold
+        demand_arr = np.asarray(demand, dtype=np.int64)
+        stockout = demand_arr - np.asarray(sold, dtype=np.int64)
         return pd.DataFrame({
             "product_id": pdf["product_id"].to_numpy(), "warehouse_id": pdf["warehouse_id"].to_numpy(),
-            "date": pdf["date"].to_numpy(), "opening_stock": opening, "demand_units": demand,
-            "received_units": received, "damaged_units": damaged, "expired_units": np.zeros(n, np.int64),
-            "sold_units": sold, "stockout_units": stockout, "stockout_flag": (stockout > 0).astype(np.int32),
-            "closing_stock": closing})
+            "date": pdf["date"].to_numpy(), "opening_stock": np.asarray(opening, np.int64),
+            "demand_units": demand_arr, "received_units": np.asarray(received, np.int64),
+            "damaged_units": np.asarray(damaged, np.int64), "expired_units": np.zeros(n, np.int64),
+            "sold_units": np.asarray(sold, np.int64), "stockout_units": stockout,
+            "stockout_flag": (stockout > 0).astype(np.int32), "closing_stock": np.asarray(closing, np.int64)})
     return roll
 
 

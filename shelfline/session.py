@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -55,3 +56,20 @@ def output_dir(spark: SparkSession, root: str, job: str) -> str:
         base = shared_dir(spark) + "/shelfline-output"
     tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in root.rstrip("/").rsplit("/", 1)[-1])
     return f"{base.rstrip('/')}/{tag}/{job}"
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` into the shared folder and return the checkpointed frame.
+
+    The frame is persisted first: an eager checkpoint otherwise computes the
+    plan twice (once to count, once to write).  The checkpoint survives the
+    loss of executors and cuts the lineage for the jobs that reuse the result.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
