@@ -134,7 +134,11 @@ def stock_ledger_shrink(grid: DataFrame, opening: DataFrame, shrink_rate: float
     group is one product and warehouse, so its size is bounded by the number of
     days in the grid whatever the volume of sales.
     """
-    rows = grid.join(opening, KEY)
+    spark = grid.sparkSession
+    # The fold costs Python time per row, not bytes: keep every core busy rather
+    # than letting adaptive execution coalesce this small shuffle by size.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    rows = grid.join(opening, KEY).repartition(parts, *KEY)
     return rows.groupBy(*KEY).applyInPandas(_roll_with_shrink(shrink_rate), LEDGER_SCHEMA)
 
 
