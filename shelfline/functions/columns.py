@@ -20,11 +20,12 @@ def col_of(c) -> Column:
 def day_or_null(c) -> Column:
     """Text to DATE when it is a real calendar day written yyyy-MM-dd, else NULL.
 
-    ``try_to_date`` alone would accept ``2025-1-5``; the pattern guard rejects it,
-    and the strict parser rejects impossible days such as ``2025-02-30``.
+    A cast alone would accept ``2025-1-5`` or a trailing time; the pattern guard
+    rejects those, and the cast yields NULL for impossible days such as
+    ``2025-02-30``.
     """
     c = col_of(c)
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DAY_PATTERN), c.try_cast("date"))
 
 
 def no_nan(c) -> Column:

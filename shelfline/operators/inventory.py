@@ -37,21 +37,52 @@ def daily_receipts(shipments: DataFrame) -> DataFrame:
             .agg(F.sum(delivered).cast("bigint").alias("received_units")))
 
 
+def daily_movements(demand: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Demand and receipts merged into one sparse table per key and day, with a sales-day flag."""
+    moves = (demand.select(*KEY, "date", F.col("demand_units").alias("_d"), F.lit(0).cast("bigint").alias("_r"),
+                           F.lit(1).alias("_sale_day"))
+             .unionByName(receipts.select(*KEY, "date", F.lit(0).cast("bigint").alias("_d"),
+                                          F.col("received_units").alias("_r"), F.lit(0).alias("_sale_day"))))
+    return (moves.filter(F.col("date").isNotNull())
+            .groupBy(*KEY, "date").agg(F.sum("_d").alias("demand_units"), F.sum("_r").alias("received_units"),
+                                       F.max("_sale_day").alias("_sale_day")))
+
+
+def grid_with_opening(products: DataFrame, warehouses: DataFrame, moves: DataFrame,
+                      cover_days: int = 15, floor_units: int = 10, partitions: int | None = None) -> DataFrame:
+    """The dense grid with each key's opening stock, from ``daily_movements``.
+
+    Keys (with their opening stock) are partitioned by key and expanded to one
+    row per day of the span; the sparse movements, already summed per key and
+    day, are then joined on.  Adaptive execution broadcasts the movements when
+    their measured size allows, which leaves the grid clustered by key for the
+    ledger that follows; otherwise it falls back to a shuffle join.
+    """
+    spark = products.sparkSession
+    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              spark.sparkContext.defaultParallelism)
+    sale_days = moves.filter(F.col("_sale_day") == 1).groupBy(*KEY).agg(F.avg("demand_units").alias("_mean"))
+    mean = F.coalesce(F.col("_mean"), F.lit(float(floor_units)))
+    opening = F.floor(F.greatest(F.lit(float(floor_units)), mean * cover_days)).cast("bigint")
+    keys = (grid_keys(products, warehouses).join(sale_days, KEY, "left")
+            .select(*KEY, opening.alias("opening_stock")).repartition(parts, *KEY))
+    span = moves.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    days = keys.crossJoin(F.broadcast(span)).select(*KEY, "opening_stock",
+                                                      F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    return (days.join(moves.drop("_sale_day"), [*KEY, "date"], "left")
+            .select(*KEY, "date", F.coalesce("demand_units", F.lit(0)).cast("bigint").alias("demand_units"),
+                    F.coalesce("received_units", F.lit(0)).cast("bigint").alias("received_units"),
+                    "opening_stock"))
+
+
 def stock_grid(products: DataFrame, warehouses: DataFrame, demand: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every product x warehouse x day from the first to the last movement day, gaps as 0.
 
     The grid is by definition the product of the two dimension tables and the
     day span; its size is fixed by the dimensions and the calendar, not by the
-    number of sales.  Movements are joined on the full key, already aggregated.
+    number of sales.  Movements of keys outside the grid are left out.
     """
-    span = (demand.select("date").unionByName(receipts.select("date"))
-            .agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")))
-    grid = (grid_keys(products, warehouses).crossJoin(F.broadcast(span))
-            .select(*KEY, F.explode(F.sequence("_lo", "_hi")).alias("date")))
-    return (grid.join(demand, [*KEY, "date"], "left").join(receipts, [*KEY, "date"], "left")
-            .select(*KEY, "date",
-                    F.coalesce("demand_units", F.lit(0)).cast("bigint").alias("demand_units"),
-                    F.coalesce("received_units", F.lit(0)).cast("bigint").alias("received_units")))
+    return grid_with_opening(products, warehouses, daily_movements(demand, receipts)).drop("opening_stock")
 
 
 def grid_keys(products: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -68,17 +99,19 @@ def opening_stock(keys: DataFrame, demand: DataFrame, cover_days: int = 15, floo
     return keys.join(mean, KEY, "left").select(*KEY, value.cast("bigint").alias("opening_stock"))
 
 
-def stock_ledger(grid: DataFrame, opening: DataFrame) -> DataFrame:
+def stock_ledger(grid: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Lost-sales roll-forward without write-offs, as window functions.
 
     closing_t = max(closing_(t-1) + received_t - demand_t, 0) is Lindley's
     recursion, whose closed form is P_t - min(0, min_{s<=t} P_s) with
     P_t = opening + running sum of (received - demand).  The window per key is
-    bounded by the number of days in the grid.
+    bounded by the number of days in the grid.  Without ``opening`` the grid
+    must carry an ``opening_stock`` column (see ``grid_with_opening``).
     """
     w = Window.partitionBy(*KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = F.col("received_units") - F.col("demand_units")
-    rolled = (grid.join(opening, KEY)
+    rows = grid if opening is None else grid.join(opening, KEY)
+    rolled = (rows
               .withColumn("_p", F.col("opening_stock") + F.sum(x).over(w))
               .withColumn("closing_stock", (F.col("_p") - F.least(F.lit(0), F.min("_p").over(w))).cast("bigint")))
     prev = F.lag("closing_stock").over(Window.partitionBy(*KEY).orderBy("date"))
@@ -126,7 +159,7 @@ def _roll_with_shrink(shrink_rate: float):
     return roll
 
 
-def stock_ledger_shrink(grid: DataFrame, opening: DataFrame, shrink_rate: float = 0.002) -> DataFrame:
+def stock_ledger_shrink(grid: DataFrame, opening: DataFrame | None = None, shrink_rate: float = 0.002) -> DataFrame:
     """Roll-forward where damaged = min(round_half_even(opening x rate), opening) each day.
 
     Damage depends on the previous day's rounded balance, so there is no closed
@@ -134,11 +167,15 @@ def stock_ledger_shrink(grid: DataFrame, opening: DataFrame, shrink_rate: float
     group is one product and warehouse, so its size is bounded by the number of
     days in the grid whatever the volume of sales.
     """
-    spark = grid.sparkSession
-    # The fold costs Python time per row, not bytes: keep every core busy rather
-    # than letting adaptive execution coalesce this small shuffle by size.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    rows = grid.join(opening, KEY).repartition(parts, *KEY)
+    if opening is None:
+        # A grid from grid_with_opening is already clustered by key.
+        rows = grid
+    else:
+        spark = grid.sparkSession
+        # The fold costs Python time per row, not bytes: keep every core busy rather
+        # than letting adaptive execution coalesce this small shuffle by size.
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        rows = grid.join(opening, KEY).repartition(parts, *KEY)
     return rows.groupBy(*KEY).applyInPandas(_roll_with_shrink(shrink_rate), LEDGER_SCHEMA)
 
 

@@ -19,30 +19,34 @@ def daily_receipts(spark: SparkSession, root: str) -> DataFrame:
     return inventory.daily_receipts(inputs.cleaned_shipments(spark, root))
 
 
-def _grid_parts(spark: SparkSession, root: str):
+def grid_with_opening(spark: SparkSession, root: str) -> DataFrame:
+    """The dense grid with opening stock.
+
+    The sparse movements (sales and receipts summed per key and day, at most
+    keys x days rows) are checkpointed once: the grid reads them three times
+    (span, opening stock, daily values), and the checkpoint gives the
+    optimizer their real size for the join strategy.
+    """
     t = Tables(spark, root)
-    demand = warehouse_demand(spark, root)
-    grid = inventory.stock_grid(t.products, t.warehouses, demand, daily_receipts(spark, root))
-    opening = inventory.opening_stock(inventory.grid_keys(t.products, t.warehouses), demand)
-    return grid, opening
+    moves = materialize(inventory.daily_movements(warehouse_demand(spark, root), daily_receipts(spark, root)))
+    return inventory.grid_with_opening(t.products, t.warehouses, moves)
 
 
 def stock_grid(spark: SparkSession, root: str) -> DataFrame:
-    return _grid_parts(spark, root)[0]
+    return grid_with_opening(spark, root).drop("opening_stock")
 
 
 def opening_stock(spark: SparkSession, root: str) -> DataFrame:
-    return _grid_parts(spark, root)[1]
+    t = Tables(spark, root)
+    return inventory.opening_stock(inventory.grid_keys(t.products, t.warehouses), warehouse_demand(spark, root))
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    grid, opening = _grid_parts(spark, root)
-    return inventory.stock_ledger(grid, opening)
+    return inventory.stock_ledger(grid_with_opening(spark, root))
 
 
 def stock_ledger_shrink(spark: SparkSession, root: str) -> DataFrame:
-    grid, opening = _grid_parts(spark, root)
-    return inventory.stock_ledger_shrink(grid, opening, shrink_rate=0.002)
+    return inventory.stock_ledger_shrink(grid_with_opening(spark, root), shrink_rate=0.002)
 
 
 def derived_ledger(spark: SparkSession, root: str) -> DataFrame:
