@@ -208,7 +208,7 @@ def repair_purchase_orders(cleaned: DataFrame, sort: bool = False) -> DataFrame:
                 .when((status == "Received") & (received == 0), F.bround(F.lit(0.9) * ordered, 0))
                 .otherwise(received)).cast("bigint")
     out = kept.withColumn("received_quantity", received).drop("date_id")
-    return out.orderBy("order_date", "po_id") if sort else out
+    return out.orderBy(F.asc_nulls_last("order_date"), "po_id") if sort else out
 
 
 def drop_invalid_shipments(cleaned: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ typed_sales AS (
   FROM store_sales
 ),
 cleaned_sales AS (
-  SELECT *, sales_amount AS revenue, quantity_sold * unit_price AS gross_sales
+  SELECT * EXCLUDE (rn), sales_amount AS revenue, quantity_sold * unit_price AS gross_sales
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY sale_id
