@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import dashboards, demand, inventory, lots, replenishment, sales, shipments
+from shelfline.operators.calendar import calendar_days
 from shelfline.plans import inputs
 from shelfline.plans.aging_jobs import aged_lots
 from shelfline.plans.inventory_jobs import derived_ledger, stock_grid
@@ -23,7 +24,8 @@ def executive_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_trend(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.demand_trend(inputs.published_sales(spark, root), Tables(spark, root).stores)
+    return dashboards.demand_trend(inputs.published_sales(spark, root), Tables(spark, root).stores,
+                                   calendar_days(spark))
 
 
 def warehouse_health(spark: SparkSession, root: str) -> DataFrame:

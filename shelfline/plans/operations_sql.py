@@ -5,7 +5,7 @@ under their table names.  Each constant restates what one query returns, so
 an independent engine can check the Spark jobs.
 """
 
-from shelfline.plans.sales_reports_sql import CLEANED_SALES_SQL
+from shelfline.plans.sales_reports_sql import CLEANED_SALES_SQL, PUBLISHED_SALES_SQL
 
 
 def _day(c: str) -> str:
@@ -339,3 +339,165 @@ SELECT s.sale_id, CAST(strftime(s.date, '%Y%m%d') AS INTEGER) AS date_id, s.prod
        s.sales_amount
 FROM cleaned_sales s JOIN products p ON s.product_id = p.product_id
 WHERE s.quantity_sold > 0"""
+
+_SCORED = "WITH " + CLEANED_ORDERS_SQL + "," + CLEANED_SHIPMENTS_SQL + """,
+matched AS (
+  SELECT s.*, o.supplier_id AS order_supplier, o.warehouse_id AS order_warehouse, o.order_date,
+         su.supplier_region, w.region AS warehouse_region
+  FROM cleaned_shipments s
+  JOIN cleaned_orders o ON s.po_id = o.po_id
+  JOIN suppliers su ON o.supplier_id = su.supplier_id
+  JOIN warehouses w ON o.warehouse_id = w.warehouse_id
+),
+laned AS (
+  SELECT *, CASE WHEN supplier_region = warehouse_region THEN 'Local'
+                 WHEN supplier_region || '-' || warehouse_region IN
+                      ('West-North', 'West-South', 'West-East', 'North-West', 'North-South', 'South-West',
+                       'South-North', 'East-West', 'East-North') THEN 'Regional'
+                 ELSE 'National' END AS lane,
+         CASE WHEN quantity_shipped IS NOT NULL
+              THEN greatest(quantity_shipped - coalesce(damage_units, 0), 0) END AS quantity_delivered,
+         CASE WHEN actual_delivery_date IS NOT NULL AND expected_delivery_date IS NOT NULL
+              THEN CASE WHEN actual_delivery_date <= expected_delivery_date THEN 1 ELSE 0 END END AS on_time_flag
+  FROM matched
+),
+scored AS (
+  SELECT shipment_id, po_id, order_supplier AS supplier_id, order_warehouse AS warehouse_id, store_id,
+         coalesce(shipment_date, order_date) AS shipment_date, lane,
+         round(500.0 + quantity_shipped * CASE lane WHEN 'Local' THEN 1.5 WHEN 'Regional' THEN 2.5 ELSE 4.0 END, 2)
+           AS shipping_cost,
+         quantity_delivered,
+         CASE WHEN actual_delivery_date IS NOT NULL AND expected_delivery_date IS NOT NULL
+              THEN greatest(actual_delivery_date - expected_delivery_date, 0) END AS delay_days,
+         CASE WHEN ordered_quantity = 0 THEN 0.0 ELSE round(quantity_delivered / ordered_quantity, 4) END
+           AS fill_rate,
+         on_time_flag,
+         CASE WHEN quantity_delivered >= ordered_quantity THEN 1
+              WHEN quantity_delivered IS NOT NULL AND ordered_quantity IS NOT NULL THEN 0 END AS in_full_flag,
+         CASE WHEN on_time_flag IS NOT NULL THEN
+              CASE WHEN on_time_flag = 1 AND quantity_delivered >= ordered_quantity THEN 1 ELSE 0 END END
+           AS otif_flag,
+         1 - on_time_flag AS late_shipment_flag,
+         CASE WHEN quantity_shipped = 0 THEN 0.0 ELSE round(damage_units / quantity_shipped, 4) END AS damage_rate,
+         ordered_quantity, quantity_shipped, damage_units, actual_delivery_date, order_date
+  FROM laned
+)"""
+
+SHIPMENT_SCORING_SQL = _SCORED + """
+SELECT shipment_id, po_id, supplier_id, warehouse_id, store_id, shipment_date, lane, shipping_cost,
+       quantity_delivered, delay_days, fill_rate, on_time_flag, in_full_flag, otif_flag, late_shipment_flag,
+       damage_rate
+FROM scored"""
+
+SHIPMENT_SUMMARY_SQL = _SCORED + """
+SELECT count(*) AS shipments, CAST(sum(ordered_quantity) AS BIGINT) AS ordered_units,
+       CAST(sum(quantity_shipped) AS BIGINT) AS shipped_units,
+       CAST(sum(quantity_delivered) AS BIGINT) AS delivered_units,
+       CAST(sum(damage_units) AS BIGINT) AS damaged_units, sum(shipping_cost) AS shipping_cost,
+       avg(fill_rate) * 100 AS fill_rate_pct, avg(otif_flag) * 100 AS otif_pct,
+       avg(late_shipment_flag) * 100 AS late_pct, avg(damage_rate) * 100 AS damage_rate_pct
+FROM scored"""
+
+SUPPLIER_SCORECARD_SQL = _SCORED + """
+SELECT supplier_id, count(DISTINCT po_id) AS orders, avg(actual_delivery_date - order_date) AS avg_lead_time_days,
+       avg(fill_rate) AS fill_rate, avg(on_time_flag) AS on_time_rate, avg(otif_flag) AS otif_rate,
+       avg(damage_rate) AS damage_rate, sum(shipping_cost) AS freight_cost
+FROM scored GROUP BY supplier_id"""
+
+DEMAND_TREND_SQL = "WITH " + PUBLISHED_SALES_SQL + """,
+monthly AS (
+  SELECT st.region, CAST(date_trunc('month', c.date) AS DATE) AS month, sum(s.revenue) AS rev,
+         sum(s.quantity_sold) AS units
+  FROM published_sales s JOIN calendar_days c ON s.date_id = c.date_id JOIN stores st ON s.store_id = st.store_id
+  GROUP BY 1, 2),
+span AS (SELECT min(month) AS lo, max(month) AS hi FROM monthly),
+months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM span, range(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP) + INTERVAL 1 MONTH, INTERVAL 1 MONTH) AS t(m)),
+regions AS (SELECT DISTINCT region FROM monthly),
+filled AS (
+  SELECT r.region, m.month, coalesce(x.rev, 0.0) AS revenue, CAST(coalesce(x.units, 0) AS BIGINT) AS units
+  FROM regions r CROSS JOIN months m
+  LEFT JOIN monthly x ON x.region IS NOT DISTINCT FROM r.region AND x.month = m.month)
+SELECT region, month, revenue, units, revenue - lag(revenue) OVER w AS revenue_change,
+       CASE WHEN lag(revenue) OVER w <> 0 THEN (revenue - lag(revenue) OVER w) / lag(revenue) OVER w END
+         AS revenue_change_pct
+FROM filled WINDOW w AS (PARTITION BY region ORDER BY month)"""
+
+EXPECTED_DEMAND_SQL = "WITH " + CLEANED_SALES_SQL + """,
+valid AS (SELECT * FROM cleaned_sales WHERE quantity_sold > 0 AND unit_price > 0 AND sales_amount > 0),
+units AS (
+  SELECT p.product_id, CAST(coalesce(sum(v.quantity_sold), 0) AS BIGINT) AS units_sold
+  FROM products p LEFT JOIN valid v ON v.product_id = p.product_id GROUP BY p.product_id),
+pop AS (
+  SELECT product_id,
+         CASE WHEN avg(units_sold) OVER () > 0 THEN units_sold / avg(units_sold) OVER () ELSE 1.0 END AS popularity
+  FROM units),
+factored AS (
+  SELECT v.sale_id, v.date, v.store_id, v.product_id, v.quantity_sold,
+         greatest(1.0, 20.0 * pop.popularity * CASE p.category WHEN 'Food & Beverages' THEN 1.25::DOUBLE
+                       WHEN 'Packaged Foods' THEN 1.15::DOUBLE WHEN 'Personal Care' THEN 0.85::DOUBLE
+                       WHEN 'Household Care' THEN 0.75::DOUBLE ELSE 1.0::DOUBLE END) AS base,
+         CASE st.store_type WHEN 'Hypermarket' THEN 1.80::DOUBLE WHEN 'Supermarket' THEN 1.40::DOUBLE
+              WHEN 'Modern Trade' THEN 1.25::DOUBLE WHEN 'General Trade' THEN 0.90::DOUBLE
+              WHEN 'Convenience Store' THEN 0.65::DOUBLE ELSE 1.0::DOUBLE END AS f_type,
+         CASE st.region WHEN 'West' THEN 1.15::DOUBLE WHEN 'North' THEN 1.05::DOUBLE WHEN 'South' THEN 1.10::DOUBLE
+              WHEN 'East' THEN 0.90::DOUBLE ELSE 1.0::DOUBLE END AS f_region,
+         [0.95::DOUBLE, 0.90, 1.00, 1.05, 1.10, 1.00, 0.95, 1.00, 1.05, 1.25, 1.35, 1.20][month(v.date)] AS f_month,
+         CASE WHEN dayofweek(v.date) IN (0, 6) THEN 1.2::DOUBLE ELSE 1.0::DOUBLE END AS f_weekend,
+         CASE WHEN v.promotion_flag = 1 THEN 1.3::DOUBLE ELSE 1.0::DOUBLE END AS f_promo
+  FROM valid v JOIN pop ON v.product_id = pop.product_id JOIN products p ON v.product_id = p.product_id
+  JOIN stores st ON v.store_id = st.store_id
+  WHERE v.date IS NOT NULL)
+SELECT sale_id, date, store_id, product_id,
+       CAST(round_even(base * f_type * f_region * f_month * f_weekend * f_promo, 0) AS BIGINT) AS expected_units,
+       quantity_sold
+FROM factored"""
+
+
+def _table_checks(table: str, source: str, columns, key: str, negatives=(), ranges=(), fks=()) -> list[str]:
+    """Report rows of one table's checks as SQL selects over ``source``."""
+    def row(check, column, v, warn=False):
+        status = "'WARNING'" if warn else "'FAIL'"
+        return (f"SELECT '{table}' AS table_name, '{check}' AS \"check\", '{column}' AS \"column\", "
+                f"CAST(({v}) AS VARCHAR) AS value, round(({v}) / greatest((SELECT count(*) FROM {source}), 1) * 100, 2)"
+                f" AS percentage, CASE WHEN ({v}) > 0 THEN {status} ELSE 'PASS' END AS status, "
+                f"CAST(({v}) AS BIGINT) AS violations")
+    rows = [row("NULL_CHECK", c, f"SELECT count(*) - count({c}) FROM {source}", warn=True) for c in columns]
+    rows.append(row("DUPLICATE_CHECK", key,
+                    f"SELECT count(*) - count(DISTINCT {key}) - max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) "
+                    f"FROM {source}"))
+    rows += [row("NEGATIVE_VALUE_CHECK", c, f"SELECT count(*) FILTER (WHERE {c} < 0) FROM {source}")
+             for c in negatives]
+    rows += [row("RANGE_CHECK", c, f"SELECT count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) FROM {source}")
+             for c, lo, hi in ranges]
+    rows += [row("FOREIGN_KEY_CHECK", c, f"SELECT count(*) FILTER (WHERE {c} IS NULL OR {c} NOT IN "
+                                         f"(SELECT {pc} FROM {parent} WHERE {pc} IS NOT NULL)) FROM {source}")
+             for c, parent, pc in fks]
+    return rows
+
+
+QUALITY_REPORT_SQL = "WITH " + ",".join([CLEANED_SALES_SQL, CLEANED_STOCK_SQL, CLEANED_ORDERS_SQL,
+                                          CLEANED_SHIPMENTS_SQL, CLEANED_LOTS_SQL]) + "\n" + "\nUNION ALL\n".join(
+    _table_checks("fact_sales", "cleaned_sales", _SALES_COLUMNS, "sale_id", ("quantity_sold", "sales_amount"),
+                  (("discount", 0, 1),))
+    + _table_checks("fact_inventory", "cleaned_stock",
+                    ("inventory_id", "date", "date_id", "product_id", "warehouse_id", "opening_stock",
+                     "demand_units", "received_units", "sold_units", "closing_stock", "damaged_units",
+                     "expired_units", "stockout_units", "stockout_flag"), "inventory_id",
+                    ("opening_stock", "received_units", "sold_units", "closing_stock", "damaged_units",
+                     "expired_units", "stockout_units"))
+    + _table_checks("fact_purchase_orders", "cleaned_orders",
+                    ("po_id", "order_date", "date_id", "supplier_id", "product_id", "warehouse_id",
+                     "ordered_quantity", "received_quantity", "unit_cost", "order_status", "reorder_point",
+                     "safety_stock", "lead_time_days", "expected_delivery_date"), "po_id",
+                    ("ordered_quantity", "received_quantity", "unit_cost"))
+    + _table_checks("fact_shipments", "cleaned_shipments",
+                    ("shipment_id", "po_id", "supplier_id", "product_id", "warehouse_id", "store_id",
+                     "shipment_date", "expected_delivery_date", "actual_delivery_date", "ordered_quantity",
+                     "quantity_shipped", "damage_units"), "shipment_id", ("quantity_shipped", "damage_units"),
+                    fks=(("po_id", "cleaned_orders", "po_id"),))
+    + _table_checks("fact_inventory_aging", "cleaned_lots",
+                    ("lot_id", "shipment_id", "po_id", "product_id", "warehouse_id", "receipt_date", "expiry_date",
+                     "received_units", "remaining_units", "unit_cost", "shelf_life_days", "analysis_date"),
+                    "lot_id", ("remaining_units",)))
