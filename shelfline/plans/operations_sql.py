@@ -501,3 +501,69 @@ QUALITY_REPORT_SQL = "WITH " + ",".join([CLEANED_SALES_SQL, CLEANED_STOCK_SQL, C
                     ("lot_id", "shipment_id", "po_id", "product_id", "warehouse_id", "receipt_date", "expiry_date",
                      "received_units", "remaining_units", "unit_cost", "shelf_life_days", "analysis_date"),
                     "lot_id", ("remaining_units",)))
+
+_GRID = "WITH " + CLEANED_SALES_SQL + "," + CLEANED_SHIPMENTS_SQL + """,
+demand AS (
+  SELECT s.date, s.product_id, m.warehouse_id, sum(s.quantity_sold) AS d
+  FROM cleaned_sales s JOIN store_warehouse_map m ON s.store_id = m.store_id
+  WHERE s.quantity_sold > 0 AND s.unit_price > 0 AND s.sales_amount > 0
+    AND s.date IS NOT NULL AND s.product_id IS NOT NULL
+  GROUP BY 1, 2, 3),
+receipts AS (
+  SELECT actual_delivery_date AS date, product_id, warehouse_id,
+         sum(greatest(quantity_shipped - coalesce(damage_units, 0), 0)) AS r
+  FROM cleaned_shipments
+  WHERE quantity_shipped IS NOT NULL AND actual_delivery_date IS NOT NULL
+    AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
+  GROUP BY 1, 2, 3),
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM (SELECT date FROM demand UNION ALL SELECT date FROM receipts)),
+days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM span, range(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)),
+keys AS (
+  SELECT p.product_id, w.warehouse_id
+  FROM (SELECT DISTINCT product_id FROM products) p CROSS JOIN (SELECT DISTINCT warehouse_id FROM warehouses) w),
+grid AS (
+  SELECT k.product_id, k.warehouse_id, days.date, CAST(coalesce(dm.d, 0) AS BIGINT) AS demand_units,
+         CAST(coalesce(rc.r, 0) AS BIGINT) AS received_units
+  FROM keys k CROSS JOIN days
+  LEFT JOIN demand dm ON dm.product_id = k.product_id AND dm.warehouse_id = k.warehouse_id AND dm.date = days.date
+  LEFT JOIN receipts rc ON rc.product_id = k.product_id AND rc.warehouse_id = k.warehouse_id
+                       AND rc.date = days.date),
+opening AS (
+  SELECT k.product_id, k.warehouse_id,
+         CAST(floor(greatest(10.0, coalesce(a.mean_d, 10.0) * 15)) AS BIGINT) AS opening_stock
+  FROM keys k LEFT JOIN (SELECT product_id, warehouse_id, avg(d) AS mean_d FROM demand GROUP BY 1, 2) a
+    ON a.product_id = k.product_id AND a.warehouse_id = k.warehouse_id)"""
+
+STOCK_GRID_SQL = _GRID + " SELECT * FROM grid"
+
+OPENING_STOCK_SQL = _GRID + " SELECT * FROM opening"
+
+DEMAND_PROFILE_SQL = _GRID + """
+SELECT product_id, warehouse_id, avg(demand_units) AS avg_daily_demand FROM grid GROUP BY 1, 2"""
+
+# The lost-sales roll-forward stated as the closed form of closing = max(previous closing + received - demand, 0).
+STOCK_LEDGER_SQL = _GRID + """,
+summed AS (
+  SELECT g.*, o.opening_stock AS first_opening,
+         o.opening_stock + sum(received_units - demand_units) OVER (
+           PARTITION BY g.product_id, g.warehouse_id ORDER BY g.date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p
+  FROM grid g JOIN opening o ON g.product_id = o.product_id AND g.warehouse_id = o.warehouse_id),
+rolled AS (
+  SELECT *, min(p) OVER (PARTITION BY product_id, warehouse_id ORDER BY date
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p_min
+  FROM summed),
+closed AS (SELECT *, CAST(p - least(0, p_min) AS BIGINT) AS closing_stock FROM rolled),
+opened AS (
+  SELECT *, coalesce(lag(closing_stock) OVER (PARTITION BY product_id, warehouse_id ORDER BY date), first_opening)
+              AS opening_stock
+  FROM closed)
+SELECT product_id, warehouse_id, date, CAST(opening_stock AS BIGINT) AS opening_stock, demand_units,
+       received_units, CAST(0 AS BIGINT) AS damaged_units, CAST(0 AS BIGINT) AS expired_units,
+       CAST(least(demand_units, opening_stock + received_units) AS BIGINT) AS sold_units,
+       CAST(demand_units - least(demand_units, opening_stock + received_units) AS BIGINT) AS stockout_units,
+       CASE WHEN demand_units > opening_stock + received_units THEN 1 ELSE 0 END AS stockout_flag,
+       closing_stock
+FROM opened"""

@@ -52,3 +52,19 @@ def same_rows(got: list[tuple], want: list[tuple], ordered: bool = False, rel: f
                     f"row {i} col {j}: {x!r} != {y!r}\n{a}\n{b}"
             else:
                 assert x == y, f"row {i} col {j}: {x!r} != {y!r}\n{a}\n{b}"
+
+
+def duck_difference(root: str, sql: str, parquet_dir: str) -> tuple[int, int]:
+    """(rows only in the reference result, rows only in the written result), as multisets.
+
+    For large exact results (integers, text, dates): DuckDB compares them itself.
+    """
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE TEMP TABLE want AS {sql}")
+    con.execute(f"CREATE TEMP TABLE got AS SELECT * FROM read_parquet('{parquet_dir}/*.parquet')")
+    only_want = con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchone()[0]
+    only_got = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchone()[0]
+    return only_want, only_got
