@@ -64,7 +64,7 @@ def build_product_master(rows: DataFrame, attributes: DataFrame, default_categor
 
     attrs = first_per_key(attributes.select("barcode", "subcategory", "shelf_life_days", "unit_cost",
                                             "selling_price", "product_id"),
-                          "barcode", [F.col("product_id")]).drop("product_id")
+                          "barcode", ["product_id"]).drop("product_id")
     size, unit = pack_size(F.col("quantity"))
     named = rows.filter(F.col("product_name").isNotNull())
     master = named.select(
@@ -75,7 +75,7 @@ def build_product_master(rows: DataFrame, attributes: DataFrame, default_categor
         F.coalesce(F.col("countries"), F.lit(UNKNOWN)).alias("countries"),
         F.coalesce(F.col("packaging"), F.lit(UNKNOWN)).alias("packaging"))
     joined = master.join(attrs, "barcode", "left")
-    one = first_per_key(joined, "barcode", [F.col("file_name")])
+    one = first_per_key(joined, "barcode", ["file_name"])
     kept = one.filter((F.col("unit_cost") > 0) & (F.col("selling_price") > F.col("unit_cost")))
     return kept.select(F.concat(F.lit("P"), F.col("barcode")).alias("product_id"), "barcode", "product_name", "brand",
                        "category", "subcategory", "unit_size", "unit_of_measure", "shelf_life_days", "unit_cost",
@@ -93,7 +93,7 @@ def new_catalog_entries(entries: DataFrame, stored_codes: DataFrame, limit: int
     trimmed = F.regexp_replace(F.col("raw_code"), r"(?U)^\s+|\s+$", "")
     cands = entries.withColumn("code", trimmed).filter(F.col("code").isNotNull() & (F.col("code") != "")).drop("raw_code")
     fresh = cands.join(stored_codes.select("code").distinct(), "code", "left_anti")
-    first = first_per_key(fresh, "code", [F.col("file_name"), F.col("position")])
+    first = first_per_key(fresh, "code", ["file_name", "position"])
     cols = ["code", "product_name", "brands", "categories", "quantity", "countries", "packaging", "file_name",
             "position"]
     if limit is not None:

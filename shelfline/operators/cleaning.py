@@ -58,29 +58,30 @@ def coerce_days(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: day_or_null(F.col(c).cast("string")) for c in present})
 
 
-def first_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """Keep one row per ``key``: the smallest by ``order`` (ascending, NULLs first).
-
-    Written as ``min(struct(order..., row))`` per key rather than a window, so
-    Spark pre-aggregates on the map side: a hot key that holds a large share of
-    the rows is reduced in every input partition before the shuffle, and no task
-    ever buffers a whole group.  ``order`` should end with enough columns to be
-    total; ties beyond it fall to the remaining row fields.
+def first_per_key(df: DataFrame, key: str, leading: Sequence[Column | str]) -> DataFrame:
+    """Keep one row per ``key``: the smallest in the order ``leading``, then every other
+    column in table order (ascending, NULLs first).
+
+    Written as ``min(struct(...))`` per key rather than a window, so Spark
+    pre-aggregates on the map side: a hot key that holds a large share of the
+    rows is reduced in every input partition before the shuffle, and no task
+    ever buffers a whole group.  Columns named in ``leading`` appear in the
+    struct once, so the row travels through the shuffle without a second copy.
     """
+    fields, named = [], set()
+    for i, o in enumerate(leading):
+        if isinstance(o, str):
+            fields.append(F.col(o))
+            named.add(o)
+        else:
+            fields.append(o.alias(f"_lead{i}"))
     payload = [c for c in df.columns if c != key]
-    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                       F.struct(*payload).alias("_row"))
-    return (df.groupBy(key).agg(F.min(ordered).alias("_m"))
-            .select(key, *[F.col(f"_m._row.{c}").alias(c) for c in payload])
+    fields += [F.col(c) for c in payload if c not in named]
+    return (df.groupBy(key).agg(F.min(F.struct(*fields)).alias("_m"))
+            .select(key, *[F.col(f"_m.{c}").alias(c) for c in payload])
             .select(*df.columns))
 
 
-def tie_break_order(df: DataFrame, key: str, leading: Sequence[Column], skip: Sequence[str]) -> list[Column]:
-    """``leading`` followed by every other column in table order."""
-    rest = [F.col(c) for c in df.columns if c != key and c not in skip]
-    return list(leading) + rest
-
-
 # --------------------------------------------------------------------------- the five facts
 
 SALES_NUMBERS = {"quantity_sold": "int", "unit_price": "double", "discount": "double",
@@ -97,8 +98,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, SALES_COLUMNS, "sales export")
     typed = coerce_days(coerce_numbers(raw.select(*SALES_COLUMNS), SALES_NUMBERS), ["date"])
-    order = tie_break_order(typed, "sale_id", [F.col("loaded_at")], ["loaded_at"])
-    one = first_per_key(typed, "sale_id", order)
+    one = first_per_key(typed, "sale_id", ["loaded_at"])
     return sales_measures(one)
 
 
@@ -120,8 +120,7 @@ def clean_stock_levels(raw: DataFrame) -> DataFrame:
     require_columns(raw, STOCK_COLUMNS, "stock ledger export")
     numbers = {c: "bigint" for c in STOCK_UNITS} | {"date_id": "int", "stockout_flag": "int"}
     typed = coerce_days(coerce_numbers(raw.select(*STOCK_COLUMNS), numbers), ["date"])
-    order = tie_break_order(typed, "inventory_id", [F.col("date").isNull(), F.col("date")], ["date"])
-    return first_per_key(typed, "inventory_id", order)
+    return first_per_key(typed, "inventory_id", [F.col("date").isNull(), "date"])
 
 
 def stock_measures(df: DataFrame, unit_cost: Column | None = None) -> DataFrame:
@@ -144,8 +143,7 @@ def clean_purchase_orders(raw: DataFrame) -> DataFrame:
     numbers = {"ordered_quantity": "bigint", "received_quantity": "bigint", "unit_cost": "double"}
     typed = coerce_days(coerce_numbers(raw.select(*ORDER_COLUMNS), numbers),
                         ["order_date", "expected_delivery_date"])
-    order = tie_break_order(typed, "po_id", [F.col("order_date").isNull(), F.col("order_date")], ["order_date"])
-    return first_per_key(typed, "po_id", order)
+    return first_per_key(typed, "po_id", [F.col("order_date").isNull(), "order_date"])
 
 
 SHIPMENT_COLUMNS = ["shipment_id", "po_id", "supplier_id", "product_id", "warehouse_id", "store_id",
