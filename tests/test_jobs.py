@@ -106,10 +106,10 @@ def test_sale_ids_cover_one_to_n(spark, data_dir):
 
 def test_ledger_fold_matches_a_loop_on_real_keys(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    grid = inventory_jobs.grid_with_opening(spark, root)
+    grid = inventory_jobs.grid_with_opening(spark, root).cache()
     hot = (grid.groupBy("product_id", "warehouse_id").agg(F.sum("demand_units").alias("d"))
            .orderBy(F.desc("d"), "product_id", "warehouse_id").limit(3).collect())
-    ledger = inventory.stock_ledger_shrink(grid)
+    ledger = inventory.stock_ledger_shrink(grid).cache()
     for key in hot:
         rows = (grid.filter((F.col("product_id") == key.product_id) & (F.col("warehouse_id") == key.warehouse_id))
                 .orderBy("date").collect())
