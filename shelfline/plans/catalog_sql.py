@@ -134,3 +134,25 @@ SALE_IDS_ASSIGN_SQL = "WITH " + CLEANED_SALES_SQL + """
 SELECT printf('S%09d', row_number() OVER (ORDER BY date NULLS LAST, store_id NULLS FIRST, product_id NULLS FIRST,
                                             sale_id)) AS new_sale_id, sale_id
 FROM cleaned_sales"""
+
+CATALOG_INCREMENT_SQL = f"""
+WITH pages AS (
+  SELECT file_name, CAST(json_extract(body, '$.products') AS JSON[]) AS items
+  FROM catalog_files WHERE starts_with(file_name, 'search_page_') AND json_valid(body)
+),
+entries AS (
+  SELECT file_name, CAST(pos - 1 AS INTEGER) AS position, item AS p
+  FROM pages, unnest(items) WITH ORDINALITY AS t(item, pos)
+),
+coded AS (
+  SELECT regexp_replace(p->>'code', '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS code,
+         {", ".join(f"{_norm(f"p->>'{f}'")} AS {f}" for f in _FIELDS)}, file_name, position
+  FROM entries
+),
+fresh AS (
+  SELECT * FROM coded
+  WHERE code IS NOT NULL AND code <> '' AND code NOT IN (SELECT barcode FROM products WHERE barcode IS NOT NULL)
+)
+SELECT code, product_name, brands, categories, quantity, countries, packaging, file_name, position
+FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY file_name, position) AS rn FROM fresh)
+WHERE rn = 1"""

@@ -567,3 +567,89 @@ SELECT product_id, warehouse_id, date, CAST(opening_stock AS BIGINT) AS opening_
        CASE WHEN demand_units > opening_stock + received_units THEN 1 ELSE 0 END AS stockout_flag,
        closing_stock
 FROM opened"""
+
+STORE_WAREHOUSE_ASSIGN_SQL = """
+WITH regional AS (
+  SELECT region AS pool_region, warehouse_id,
+         row_number() OVER (PARTITION BY region ORDER BY warehouse_id) - 1 AS member,
+         count(*) OVER (PARTITION BY region) AS pool_size
+  FROM warehouses WHERE region IS NOT NULL),
+everyone AS (
+  SELECT warehouse_id, row_number() OVER (ORDER BY warehouse_id) - 1 AS member, count(*) OVER () AS pool_size
+  FROM warehouses),
+hashed AS (
+  SELECT s.store_id, r.pool_size AS regional_size, (SELECT max(pool_size) FROM everyone) AS all_size,
+         CASE WHEN r.pool_size IS NOT NULL THEN s.region END AS pool_region,
+         CAST(('0x' || substr(md5(s.store_id), 1, 8)) AS UBIGINT) AS h
+  FROM stores s LEFT JOIN (SELECT DISTINCT pool_region, pool_size FROM regional) r ON s.region = r.pool_region)
+SELECT h.store_id, coalesce(r.warehouse_id, e.warehouse_id) AS warehouse_id, h.pool_region
+FROM hashed h
+LEFT JOIN regional r ON h.pool_region = r.pool_region AND r.member = h.h % h.regional_size
+LEFT JOIN everyone e ON h.pool_region IS NULL AND e.member = h.h % h.all_size"""
+
+PROCESSED_TABLE_WRITE_SQL = CLEAN_SALES_SQL
+
+SALES_STREAM_INGEST_SQL = CLEAN_SALES_SQL
+
+SALES_STREAM_DAILY_REVENUE_SQL = "WITH " + CLEANED_SALES_SQL + """,
+flagged AS (
+  SELECT date, sales_amount,
+         epoch(loaded_at) < (date - DATE '1970-01-01' + 8) * 86400 AS on_time
+  FROM cleaned_sales WHERE date IS NOT NULL)
+SELECT date, sum(CASE WHEN on_time THEN sales_amount END) AS revenue,
+       CAST(count(*) FILTER (WHERE on_time) AS BIGINT) AS sales,
+       CAST(count(*) FILTER (WHERE NOT on_time) AS BIGINT) AS late_sales
+FROM flagged GROUP BY date ORDER BY date"""
+
+ETL_RUN_SQL = "WITH " + ",".join([CLEANED_SALES_SQL, CLEANED_STOCK_SQL, CLEANED_ORDERS_SQL, CLEANED_SHIPMENTS_SQL,
+                                   CLEANED_LOTS_SQL]) + """
+SELECT 'fact_sales' AS table_name, (SELECT count(*) FROM store_sales) AS rows_in,
+       (SELECT count(*) FROM cleaned_sales) AS rows_out
+UNION ALL SELECT 'fact_inventory', (SELECT count(*) FROM stock_levels), (SELECT count(*) FROM cleaned_stock)
+UNION ALL SELECT 'fact_purchase_orders', (SELECT count(*) FROM purchase_orders), (SELECT count(*) FROM cleaned_orders)
+UNION ALL SELECT 'fact_shipments', (SELECT count(*) FROM shipments), (SELECT count(*) FROM cleaned_shipments)
+UNION ALL SELECT 'fact_inventory_aging', (SELECT count(*) FROM inventory_lots), (SELECT count(*) FROM cleaned_lots)"""
+
+
+def _constraints(table: str, source: str, key: str, not_null=(), fks=(), max_len=None, unique=()) -> list[str]:
+    def row(kind, column, v):
+        return (f"SELECT '{table}' AS table_name, '{kind}' AS constraint_type, '{column}' AS \"column\", "
+                f"CAST(({v}) AS BIGINT) AS violations")
+    rows = [row("PRIMARY_KEY", key, f"SELECT count(*) - count(DISTINCT {key}) FROM {source}")]
+    rows += [row("UNIQUE", c, f"SELECT count({c}) - count(DISTINCT {c}) FROM {source}") for c in unique]
+    rows += [row("NOT_NULL", c, f"SELECT count(*) - count({c}) FROM {source}") for c in not_null]
+    rows += [row("FOREIGN_KEY", c, f"SELECT count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN "
+                                   f"(SELECT {pc} FROM {parent} WHERE {pc} IS NOT NULL)) FROM {source}")
+             for c, parent, pc in fks]
+    if max_len is not None:
+        rows.append(row("LENGTH", key, f"SELECT count(*) FILTER (WHERE length({key}) > {max_len}) FROM {source}"))
+    return rows
+
+
+STAR_CONSTRAINT_CHECK_SQL = "WITH " + ",".join([CLEANED_SALES_SQL, CLEANED_STOCK_SQL, CLEANED_ORDERS_SQL,
+                                                 CLEANED_SHIPMENTS_SQL, CLEANED_LOTS_SQL]) + """,
+calendar AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date
+  FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2028-01-01', INTERVAL 1 DAY) AS t(d))
+""" + "\nUNION ALL\n".join(
+    _constraints("dim_product", "products", "product_id", max_len=30)
+    + _constraints("dim_supplier", "suppliers", "supplier_id", max_len=30)
+    + _constraints("dim_warehouse", "warehouses", "warehouse_id", max_len=30)
+    + _constraints("dim_store", "stores", "store_id", max_len=30)
+    + _constraints("dim_date", "calendar", "date_id", unique=("date",))
+    + _constraints("fact_sales", "cleaned_sales", "sale_id", ("sale_id", "date_id", "product_id", "store_id"),
+                   (("date_id", "calendar", "date_id"), ("product_id", "products", "product_id"),
+                    ("store_id", "stores", "store_id")), 40)
+    + _constraints("fact_inventory", "cleaned_stock", "inventory_id",
+                   ("inventory_id", "date_id", "product_id", "warehouse_id"),
+                   (("date_id", "calendar", "date_id"), ("product_id", "products", "product_id"),
+                    ("warehouse_id", "warehouses", "warehouse_id")), 50)
+    + _constraints("fact_purchase_orders", "cleaned_orders", "po_id",
+                   ("po_id", "supplier_id", "product_id", "warehouse_id"),
+                   (("date_id", "calendar", "date_id"), ("supplier_id", "suppliers", "supplier_id"),
+                    ("product_id", "products", "product_id"), ("warehouse_id", "warehouses", "warehouse_id")), 40)
+    + _constraints("fact_shipments", "cleaned_shipments", "shipment_id", ("shipment_id", "warehouse_id", "store_id"),
+                   (("po_id", "cleaned_orders", "po_id"), ("warehouse_id", "warehouses", "warehouse_id"),
+                    ("store_id", "stores", "store_id")), 40)
+    + _constraints("fact_inventory_aging", "cleaned_lots", "lot_id", ("lot_id", "product_id", "warehouse_id"),
+                   (("product_id", "products", "product_id"), ("warehouse_id", "warehouses", "warehouse_id")), 50))
