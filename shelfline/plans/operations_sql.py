@@ -653,3 +653,97 @@ calendar AS (
                     ("store_id", "stores", "store_id")), 40)
     + _constraints("fact_inventory_aging", "cleaned_lots", "lot_id", ("lot_id", "product_id", "warehouse_id"),
                    (("product_id", "products", "product_id"), ("warehouse_id", "warehouses", "warehouse_id")), 50))
+
+# The roll-forward with shrinkage as a recursion over days: one row per key per step, the
+# key's days held as lists so each step only looks up its own day.
+SHRINK_LEDGER_SQL = _GRID + """,
+days_by_key AS (
+  SELECT g.product_id, g.warehouse_id, list(g.date ORDER BY g.date) AS dts,
+         list(g.demand_units ORDER BY g.date) AS dem, list(g.received_units ORDER BY g.date) AS rec,
+         any_value(o.opening_stock) AS first_opening
+  FROM grid g JOIN opening o ON g.product_id = o.product_id AND g.warehouse_id = o.warehouse_id
+  GROUP BY g.product_id, g.warehouse_id),
+ledger_steps AS (
+  WITH RECURSIVE led(product_id, warehouse_id, t, opening) AS (
+    SELECT product_id, warehouse_id, 1, first_opening FROM days_by_key
+    UNION ALL
+    SELECT l.product_id, l.warehouse_id, l.t + 1,
+           greatest(l.opening + d.rec[l.t] - least(CAST(round_even(l.opening * 0.002::DOUBLE, 0) AS BIGINT), l.opening), 0)
+           - least(d.dem[l.t], greatest(l.opening + d.rec[l.t]
+                                        - least(CAST(round_even(l.opening * 0.002::DOUBLE, 0) AS BIGINT), l.opening), 0))
+    FROM led l JOIN days_by_key d ON l.product_id = d.product_id AND l.warehouse_id = d.warehouse_id
+    WHERE l.t < len(d.dts))
+  SELECT * FROM led),
+valued AS (
+  SELECT l.product_id, l.warehouse_id, d.dts[l.t] AS date, l.opening AS opening_stock,
+         d.dem[l.t] AS demand_units, d.rec[l.t] AS received_units,
+         least(CAST(round_even(l.opening * 0.002::DOUBLE, 0) AS BIGINT), l.opening) AS damaged_units
+  FROM ledger_steps l JOIN days_by_key d ON l.product_id = d.product_id AND l.warehouse_id = d.warehouse_id),
+finished AS (
+  SELECT *, greatest(opening_stock + received_units - damaged_units, 0) AS available FROM valued)
+SELECT product_id, warehouse_id, date, CAST(opening_stock AS BIGINT) AS opening_stock,
+       CAST(demand_units AS BIGINT) AS demand_units, CAST(received_units AS BIGINT) AS received_units,
+       CAST(damaged_units AS BIGINT) AS damaged_units, CAST(0 AS BIGINT) AS expired_units,
+       CAST(least(demand_units, available) AS BIGINT) AS sold_units,
+       CAST(demand_units - least(demand_units, available) AS BIGINT) AS stockout_units,
+       CASE WHEN demand_units > available THEN 1 ELSE 0 END AS stockout_flag,
+       CAST(available - least(demand_units, available) AS BIGINT) AS closing_stock
+FROM finished"""
+
+STOCK_LEDGER_SHRINK_SQL = SHRINK_LEDGER_SQL
+
+INVENTORY_BUILD_SQL = SHRINK_LEDGER_SQL
+
+INVENTORY_SUMMARY_SQL = f"""
+SELECT CAST(sum(demand_units) AS BIGINT) AS demand_units, CAST(sum(sold_units) AS BIGINT) AS sold_units,
+       CAST(sum(received_units) AS BIGINT) AS received_units, CAST(sum(closing_stock) AS BIGINT) AS closing_stock,
+       CAST(sum(stockout_units) AS BIGINT) AS stockout_units, CAST(sum(expired_units) AS BIGINT) AS expired_units,
+       CAST(sum(damaged_units) AS BIGINT) AS damaged_units,
+       sum(stockout_units) / greatest(sum(demand_units), 1) AS stockout_rate
+FROM ({SHRINK_LEDGER_SQL}) AS ledger"""
+
+REVIEW_SNAPSHOTS_SQL = f"""
+WITH ledger AS ({SHRINK_LEDGER_SQL})
+SELECT product_id, warehouse_id, date, closing_stock FROM ledger
+WHERE (date - (SELECT min(date) FROM ledger)) % 7 = 0"""
+
+STOCKOUT_HOTSPOTS_SQL = f"""
+WITH ledger AS ({SHRINK_LEDGER_SQL}),
+per AS (
+  SELECT warehouse_id, product_id, count(*) FILTER (WHERE stockout_flag = 1) AS stockout_days,
+         CAST(sum(stockout_units) AS BIGINT) AS lost_units
+  FROM ledger GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY warehouse_id
+                                    ORDER BY stockout_days DESC, lost_units DESC, product_id) AS INTEGER) AS rank
+  FROM per WHERE stockout_days >= 1)
+SELECT warehouse_id, rank, product_id, stockout_days, lost_units FROM ranked WHERE rank <= 5"""
+
+LOST_SALES_BY_CATEGORY_SQL = f"""
+WITH ledger AS ({SHRINK_LEDGER_SQL})
+SELECT p.category, CAST(date_trunc('month', l.date) AS DATE) AS month,
+       CAST(sum(l.stockout_units) AS BIGINT) AS lost_units,
+       coalesce(sum(l.stockout_units * p.selling_price), 0.0) AS lost_revenue
+FROM ledger l LEFT JOIN products p ON l.product_id = p.product_id
+GROUP BY 1, 2"""
+
+WAREHOUSE_HEALTH_SQL = f"""
+WITH ledger AS ({SHRINK_LEDGER_SQL}),
+daily AS (
+  SELECT l.warehouse_id, l.date, sum(l.closing_stock) AS stock, sum(l.closing_stock * p.unit_cost) AS value,
+         sum(l.sold_units) AS sold, sum(l.demand_units) AS demand, sum(l.damaged_units) AS damaged
+  FROM ledger l LEFT JOIN products p ON l.product_id = p.product_id GROUP BY 1, 2),
+per AS (
+  SELECT warehouse_id,
+         sum(CASE WHEN date = (SELECT max(date) FROM ledger) THEN coalesce(value, 0.0) END) AS stock_value,
+         sum(CASE WHEN date = (SELECT max(date) FROM ledger) THEN stock END) AS last_stock,
+         sum(sold) AS sold, sum(demand) AS demand, sum(damaged) AS damaged, avg(stock) AS avg_daily_stock,
+         count(*) AS days
+  FROM daily GROUP BY 1)
+SELECT w.warehouse_id, per.stock_value,
+       CASE WHEN demand <> 0 THEN sold / demand END AS availability, per.avg_daily_stock,
+       CASE WHEN w.capacity_units <> 0 THEN avg_daily_stock / w.capacity_units END AS utilisation,
+       CASE WHEN avg_daily_stock <> 0 THEN sold / avg_daily_stock END AS turnover,
+       CASE WHEN sold / days <> 0 THEN last_stock / (sold / days) END AS days_of_cover,
+       CASE WHEN sold + damaged <> 0 THEN damaged / (sold + damaged) END AS damaged_share
+FROM warehouses w LEFT JOIN per ON w.warehouse_id = per.warehouse_id"""
