@@ -747,3 +747,93 @@ SELECT w.warehouse_id, per.stock_value,
        CASE WHEN sold / days <> 0 THEN last_stock / (sold / days) END AS days_of_cover,
        CASE WHEN sold + damaged <> 0 THEN damaged / (sold + damaged) END AS damaged_share
 FROM warehouses w LEFT JOIN per ON w.warehouse_id = per.warehouse_id"""
+
+_AGED_LOTS = f"""
+WITH ledger AS ({SHRINK_LEDGER_SQL}),
+""" + CLEANED_SHIPMENTS_SQL + """,
+lots AS (
+  SELECT s.shipment_id, s.po_id, s.product_id, s.warehouse_id, s.actual_delivery_date AS receipt_date,
+         s.actual_delivery_date + p.shelf_life_days AS expiry_date,
+         greatest(s.quantity_shipped - coalesce(s.damage_units, 0), 0) AS received_units,
+         p.unit_cost, p.shelf_life_days
+  FROM cleaned_shipments s LEFT JOIN products p ON s.product_id = p.product_id
+  WHERE s.actual_delivery_date IS NOT NULL AND s.quantity_shipped IS NOT NULL
+    AND greatest(s.quantity_shipped - coalesce(s.damage_units, 0), 0) > 0),
+sold AS (SELECT product_id, warehouse_id, sum(sold_units) AS s FROM ledger GROUP BY 1, 2),
+drained AS (
+  SELECT l.*, CAST(least(l.received_units, greatest(0, sum(l.received_units) OVER (
+             PARTITION BY l.product_id, l.warehouse_id ORDER BY l.receipt_date, l.shipment_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - coalesce(sold.s, 0))) AS BIGINT) AS remaining_units,
+         (SELECT max(date) FROM ledger) AS analysis_date
+  FROM lots l LEFT JOIN sold ON l.product_id IS NOT DISTINCT FROM sold.product_id
+                            AND l.warehouse_id IS NOT DISTINCT FROM sold.warehouse_id),
+aged AS (
+  SELECT *, greatest(analysis_date - receipt_date, 0) AS age_days,
+         expiry_date - analysis_date AS remaining_shelf_life_days
+  FROM drained),
+classed AS (
+  SELECT *,
+         CASE WHEN age_days <= 30 THEN '0-30 Days' WHEN age_days <= 60 THEN '31-60 Days'
+              WHEN age_days <= 90 THEN '61-90 Days' WHEN age_days <= 180 THEN '91-180 Days'
+              WHEN age_days IS NOT NULL THEN '180+ Days' END AS age_bucket,
+         CASE WHEN remaining_shelf_life_days <= 0 THEN 'EXPIRED'
+              WHEN shelf_life_days IS NULL THEN NULL
+              WHEN remaining_shelf_life_days / greatest(shelf_life_days, 1) <= 0.10 THEN 'CRITICAL'
+              WHEN remaining_shelf_life_days / greatest(shelf_life_days, 1) <= 0.25 THEN 'HIGH'
+              WHEN remaining_shelf_life_days / greatest(shelf_life_days, 1) <= 0.50 THEN 'MEDIUM'
+              ELSE 'LOW' END AS expiry_risk,
+         remaining_units * unit_cost AS inventory_value
+  FROM aged),
+aged_lots AS (
+  SELECT shipment_id, po_id, product_id, warehouse_id, receipt_date, expiry_date, received_units, remaining_units,
+         unit_cost, shelf_life_days, analysis_date, CAST(age_days AS INTEGER) AS age_days,
+         CAST(remaining_shelf_life_days AS INTEGER) AS remaining_shelf_life_days, age_bucket, expiry_risk,
+         inventory_value,
+         CASE WHEN expiry_risk IN ('EXPIRED', 'CRITICAL', 'HIGH') THEN inventory_value ELSE 0.0 END
+           AS expiry_risk_value,
+         CASE WHEN expiry_risk IN ('EXPIRED', 'CRITICAL', 'HIGH') THEN 1 ELSE 0 END AS expiry_risk_flag
+  FROM classed)"""
+
+AGING_BUILD_SQL = _AGED_LOTS + " SELECT * FROM aged_lots"
+
+AGING_SUMMARY_SQL = _AGED_LOTS + """
+SELECT * FROM (
+  SELECT 'age_bucket' AS group_type, age_bucket AS label, CAST(sum(remaining_units) AS BIGINT) AS remaining_units,
+         sum(expiry_risk_value) AS expiry_risk_value
+  FROM aged_lots WHERE age_bucket IS NOT NULL GROUP BY age_bucket
+  UNION ALL
+  SELECT 'expiry_risk', expiry_risk, CAST(sum(remaining_units) AS BIGINT), sum(expiry_risk_value)
+  FROM aged_lots WHERE expiry_risk IS NOT NULL GROUP BY expiry_risk
+  UNION ALL
+  SELECT 'total', 'ALL', CAST(sum(remaining_units) AS BIGINT), sum(expiry_risk_value) FROM aged_lots)"""
+
+EXPIRY_RISK_BY_SUPPLIER_SQL = _AGED_LOTS + """
+SELECT s.supplier_id, count(*) AS lots, CAST(sum(a.remaining_units) AS BIGINT) AS remaining_units,
+       sum(a.inventory_value) AS inventory_value, sum(a.expiry_risk_value) AS expiry_risk_value,
+       CASE WHEN sum(a.inventory_value) <> 0 THEN sum(a.expiry_risk_value) / sum(a.inventory_value) END AS risk_share
+FROM aged_lots a LEFT JOIN cleaned_shipments s ON a.shipment_id = s.shipment_id
+GROUP BY s.supplier_id"""
+
+REORDER_SIGNALS_SQL = f"""
+WITH ledger AS ({SHRINK_LEDGER_SQL}),
+snap AS (
+  SELECT product_id, warehouse_id, date, closing_stock FROM ledger
+  WHERE (date - (SELECT min(date) FROM ledger)) % 7 = 0),
+profile AS (SELECT product_id, warehouse_id, avg(demand_units) AS a FROM ledger GROUP BY 1, 2),
+shares AS (SELECT * FROM ({SOURCING_SHARES_SQL})),
+terms AS (SELECT * FROM ({SUPPLIER_TERMS_SQL})),
+leads AS (
+  SELECT sh.warehouse_id, t.lead_time_days AS lt FROM shares sh JOIN terms t ON sh.supplier_id = t.supplier_id
+  WHERE sh.preferred),
+rows AS (
+  SELECT s.product_id, s.warehouse_id, s.date, s.closing_stock AS stock, p.a, l.lt,
+         0.2 * p.a * l.lt AS safety
+  FROM snap s JOIN profile p ON s.product_id = p.product_id AND s.warehouse_id = p.warehouse_id
+  JOIN leads l ON s.warehouse_id = l.warehouse_id
+  WHERE p.a > 0 AND s.warehouse_id IN (SELECT warehouse_id FROM warehouses)),
+pointed AS (SELECT *, a * (lt + 7) + safety AS rop, stock / a AS cover FROM rows)
+SELECT product_id, warehouse_id, date, stock, a AS avg_daily_demand, CAST(lt AS INTEGER) AS lead_time_days,
+       safety AS safety_stock, rop AS reorder_point, cover AS cover_days,
+       CAST(least(floor(greatest(100.0, 30 * a + rop - stock)), floor(greatest(100.0, 60 * a))) AS BIGINT)
+         AS order_quantity
+FROM pointed WHERE stock < rop OR cover < lt + 7 + 5"""

@@ -1,7 +1,7 @@
 import pytest
 from helpers import duck, duck_difference, rows_of, same_rows
 
-from shelfline.plans import dashboard_jobs, inventory_jobs, supply_jobs
+from shelfline.plans import aging_jobs, dashboard_jobs, inventory_jobs, supply_jobs
 from shelfline.plans import operations_sql as sql
 
 LARGE = [(inventory_jobs.stock_grid, sql.STOCK_GRID_SQL), (inventory_jobs.stock_ledger, sql.STOCK_LEDGER_SQL)]
@@ -42,3 +42,14 @@ DERIVED = [(inventory_jobs.inventory_summary, sql.INVENTORY_SUMMARY_SQL),
 def test_ledger_reports_match_reference_sql(spark, data_dir, job, query):
     root = f"{data_dir}/odd"
     same_rows(rows_of(job(spark, root)), duck(root, query), rel=1e-9, abs_tol=1e-6)
+
+
+AGING = [(aging_jobs.aging_build, sql.AGING_BUILD_SQL), (aging_jobs.aging_summary, sql.AGING_SUMMARY_SQL),
+         (aging_jobs.expiry_risk_by_supplier, sql.EXPIRY_RISK_BY_SUPPLIER_SQL),
+         (supply_jobs.reorder_signals, sql.REORDER_SIGNALS_SQL)]
+
+
+@pytest.mark.parametrize("job,query", AGING, ids=[j.__name__ for j, _ in AGING])
+def test_lot_and_reorder_reports_match_reference_sql(spark, data_dir, job, query):
+    root = f"{data_dir}/odd"
+    same_rows(rows_of(job(spark, root)), duck(root, query), rel=1e-9, abs_tol=1e-6)
