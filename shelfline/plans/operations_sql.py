@@ -5,7 +5,7 @@ under their table names.  Each constant restates what one query returns, so
 an independent engine can check the Spark jobs.
 """
 
-from shelfline.plans.sales_reports_sql import CLEANED_SALES_SQL, PUBLISHED_SALES_SQL
+from shelfline.plans.sales_reports_sql import CLEANED_SALES_SQL, PUBLISHED_SALES_SQL, SALES_SUMMARY_SQL
 
 
 def _day(c: str) -> str:
@@ -837,3 +837,21 @@ SELECT product_id, warehouse_id, date, stock, a AS avg_daily_demand, CAST(lt AS
        CAST(least(floor(greatest(100.0, 30 * a + rop - stock)), floor(greatest(100.0, 60 * a))) AS BIGINT)
          AS order_quantity
 FROM pointed WHERE stock < rop OR cover < lt + 7 + 5"""
+
+EXECUTIVE_OVERVIEW_SQL = f"""
+SELECT s.revenue, s.units, i.stockout_rate, p.order_value, h.fill_rate_pct, h.otif_pct,
+       a.expiry_risk_value AS value_at_risk
+FROM ({SALES_SUMMARY_SQL}) s, ({INVENTORY_SUMMARY_SQL}) i, ({PURCHASE_SUMMARY_SQL}) p,
+     ({SHIPMENT_SUMMARY_SQL}) h, (SELECT * FROM ({AGING_SUMMARY_SQL}) WHERE group_type = 'total') a"""
+
+COST_BREAKDOWN_SQL = _AGED_LOTS + "," + REPAIRED_ORDERS_SQL + "," + _SCORED[len("WITH "):].replace(
+    CLEANED_ORDERS_SQL + ",", "", 1).replace(CLEANED_SHIPMENTS_SQL + ",", "", 1) + """,
+parts AS (
+  SELECT 'purchase' AS cost_type, coalesce(sum(ordered_quantity * unit_cost), 0.0) AS amount FROM repaired_orders
+  UNION ALL SELECT 'freight', coalesce(sum(shipping_cost), 0.0) FROM scored
+  UNION ALL SELECT 'transit_damage', coalesce(sum(s.damage_units * p.unit_cost), 0.0)
+            FROM scored s JOIN cleaned_shipments c ON s.shipment_id = c.shipment_id
+            LEFT JOIN products p ON c.product_id = p.product_id
+  UNION ALL SELECT 'expiry_risk', coalesce(sum(expiry_risk_value), 0.0) FROM aged_lots)
+SELECT cost_type, amount, CASE WHEN sum(amount) OVER () <> 0 THEN amount / sum(amount) OVER () END AS share
+FROM parts"""

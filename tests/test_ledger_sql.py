@@ -53,3 +53,13 @@ AGING = [(aging_jobs.aging_build, sql.AGING_BUILD_SQL), (aging_jobs.aging_summar
 def test_lot_and_reorder_reports_match_reference_sql(spark, data_dir, job, query):
     root = f"{data_dir}/odd"
     same_rows(rows_of(job(spark, root)), duck(root, query), rel=1e-9, abs_tol=1e-6)
+
+
+COMBINED = [(dashboard_jobs.executive_overview, sql.EXECUTIVE_OVERVIEW_SQL),
+            (dashboard_jobs.cost_breakdown, sql.COST_BREAKDOWN_SQL)]
+
+
+@pytest.mark.parametrize("job,query", COMBINED, ids=[j.__name__ for j, _ in COMBINED])
+def test_combined_dashboards_match_reference_sql(spark, data_dir, job, query):
+    root = f"{data_dir}/odd"
+    same_rows(rows_of(job(spark, root)), duck(root, query), rel=1e-9, abs_tol=1e-6)
