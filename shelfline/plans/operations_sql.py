@@ -855,3 +855,10 @@ parts AS (
   UNION ALL SELECT 'expiry_risk', coalesce(sum(expiry_risk_value), 0.0) FROM aged_lots)
 SELECT cost_type, amount, CASE WHEN sum(amount) OVER () <> 0 THEN amount / sum(amount) OVER () END AS share
 FROM parts"""
+
+SALES_CONFORM_SQL = "WITH " + CLEANED_SALES_SQL + """
+SELECT sale_id, date_id, product_id, store_id, quantity_sold, CAST(unit_price AS DECIMAL(12, 2)) AS unit_price,
+       CAST(discount AS DECIMAL(12, 4)) AS discount, CAST(sales_amount AS DECIMAL(15, 2)) AS sales_amount,
+       CAST(revenue AS DECIMAL(15, 2)) AS revenue, CAST(gross_sales AS DECIMAL(15, 2)) AS gross_sales, date,
+       promotion_flag
+FROM cleaned_sales"""
