@@ -862,3 +862,20 @@ SELECT sale_id, date_id, product_id, store_id, quantity_sold, CAST(unit_price AS
        CAST(revenue AS DECIMAL(15, 2)) AS revenue, CAST(gross_sales AS DECIMAL(15, 2)) AS gross_sales, date,
        promotion_flag
 FROM cleaned_sales"""
+
+_SIGNALS_CTES, _SIGNALS_SELECT = REORDER_SIGNALS_SQL.split("\nSELECT product_id, warehouse_id, date, stock,", 1)
+
+REPLENISHMENT_PLAN_SQL = _SIGNALS_CTES + """,
+signals AS (
+  SELECT product_id, warehouse_id, date, stock,""" + _SIGNALS_SELECT + """),
+preferred AS (SELECT warehouse_id, supplier_id FROM shares WHERE preferred),
+plan AS (
+  SELECT g.date AS order_date, pr.supplier_id, g.product_id, g.warehouse_id, g.order_quantity AS ordered_quantity,
+         p.unit_cost, g.lead_time_days, g.date + g.lead_time_days AS expected_delivery_date,
+         CASE WHEN g.date + g.lead_time_days <= (SELECT max(date) FROM ledger) THEN 'Received' ELSE 'Pending' END
+           AS order_status,
+         g.reorder_point, g.safety_stock
+  FROM signals g JOIN products p ON g.product_id = p.product_id AND p.unit_cost > 0
+  JOIN preferred pr ON g.warehouse_id = pr.warehouse_id)
+SELECT printf('PO%08d', row_number() OVER (ORDER BY order_date, product_id, warehouse_id)) AS po_id, *
+FROM plan"""

@@ -63,3 +63,9 @@ COMBINED = [(dashboard_jobs.executive_overview, sql.EXECUTIVE_OVERVIEW_SQL),
 def test_combined_dashboards_match_reference_sql(spark, data_dir, job, query):
     root = f"{data_dir}/odd"
     same_rows(rows_of(job(spark, root)), duck(root, query), rel=1e-9, abs_tol=1e-6)
+
+
+def test_replenishment_plan_matches_reference_sql(spark, data_dir):
+    root = f"{data_dir}/odd"
+    same_rows(rows_of(supply_jobs.replenishment_plan(spark, root)), duck(root, sql.REPLENISHMENT_PLAN_SQL),
+              rel=1e-9, abs_tol=1e-6)
