@@ -879,3 +879,26 @@ plan AS (
   JOIN preferred pr ON g.warehouse_id = pr.warehouse_id)
 SELECT printf('PO%08d', row_number() OVER (ORDER BY order_date, product_id, warehouse_id)) AS po_id, *
 FROM plan"""
+
+FIFO_REMAINING_DATED_SQL = _AGED_LOTS + """,
+day_receipts AS (
+  SELECT product_id, warehouse_id, receipt_date AS date, sum(received_units) AS r FROM lots GROUP BY 1, 2, 3),
+events AS (
+  SELECT product_id, warehouse_id, date, sold_units AS s, 0 AS r, 1 AS is_day FROM ledger
+  UNION ALL SELECT product_id, warehouse_id, date, 0, r, 0 FROM day_receipts),
+gaps AS (
+  SELECT product_id, warehouse_id, is_day, s,
+         sum(r) OVER w - sum(s) OVER w AS gap
+  FROM events
+  WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY date, is_day
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+consumed AS (
+  SELECT product_id, warehouse_id,
+         CASE WHEN max(is_day) = 1 THEN sum(s) + least(0, min(CASE WHEN is_day = 1 THEN gap END)) ELSE 0 END AS used
+  FROM gaps GROUP BY 1, 2)
+SELECT l.shipment_id, l.product_id, l.warehouse_id, l.receipt_date, l.received_units,
+       CAST(least(l.received_units, greatest(0, sum(l.received_units) OVER (
+         PARTITION BY l.product_id, l.warehouse_id ORDER BY l.receipt_date, l.shipment_id
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - coalesce(c.used, 0))) AS BIGINT) AS remaining_units
+FROM lots l LEFT JOIN consumed c ON l.product_id IS NOT DISTINCT FROM c.product_id
+                                AND l.warehouse_id IS NOT DISTINCT FROM c.warehouse_id"""

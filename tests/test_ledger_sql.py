@@ -69,3 +69,9 @@ def test_replenishment_plan_matches_reference_sql(spark, data_dir):
     root = f"{data_dir}/odd"
     same_rows(rows_of(supply_jobs.replenishment_plan(spark, root)), duck(root, sql.REPLENISHMENT_PLAN_SQL),
               rel=1e-9, abs_tol=1e-6)
+
+
+def test_dated_fifo_matches_reference_sql(spark, data_dir):
+    root = f"{data_dir}/odd"
+    same_rows(rows_of(aging_jobs.fifo_remaining_dated(spark, root)), duck(root, sql.FIFO_REMAINING_DATED_SQL),
+              rel=1e-9, abs_tol=1e-6)
