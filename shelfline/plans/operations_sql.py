@@ -902,3 +902,42 @@ SELECT l.shipment_id, l.product_id, l.warehouse_id, l.receipt_date, l.received_u
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - coalesce(c.used, 0))) AS BIGINT) AS remaining_units
 FROM lots l LEFT JOIN consumed c ON l.product_id IS NOT DISTINCT FROM c.product_id
                                 AND l.warehouse_id IS NOT DISTINCT FROM c.warehouse_id"""
+
+STAR_PUBLISH_SQL = "WITH " + ",".join([CLEANED_SALES_SQL, CLEANED_STOCK_SQL, CLEANED_ORDERS_SQL,
+                                        CLEANED_SHIPMENTS_SQL, CLEANED_LOTS_SQL]) + """,
+calendar AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id
+  FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2028-01-01', INTERVAL 1 DAY) AS t(d)),
+kept_orders AS (
+  SELECT * FROM cleaned_orders
+  WHERE po_id IS NOT NULL AND supplier_id IS NOT NULL AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
+    AND (date_id IS NULL OR date_id IN (SELECT date_id FROM calendar))
+    AND supplier_id IN (SELECT supplier_id FROM suppliers) AND product_id IN (SELECT product_id FROM products)
+    AND warehouse_id IN (SELECT warehouse_id FROM warehouses) AND length(po_id) <= 40)
+SELECT 'dim_product' AS table_name, (SELECT count(*) FROM products) AS row_count
+UNION ALL SELECT 'dim_supplier', (SELECT count(*) FROM suppliers)
+UNION ALL SELECT 'dim_warehouse', (SELECT count(*) FROM warehouses)
+UNION ALL SELECT 'dim_store', (SELECT count(*) FROM stores)
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM calendar)
+UNION ALL SELECT 'fact_sales', (
+  SELECT count(*) FROM cleaned_sales
+  WHERE sale_id IS NOT NULL AND date_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL
+    AND date_id IN (SELECT date_id FROM calendar) AND product_id IN (SELECT product_id FROM products)
+    AND store_id IN (SELECT store_id FROM stores) AND length(sale_id) <= 40)
+UNION ALL SELECT 'fact_inventory', (
+  SELECT count(*) FROM cleaned_stock
+  WHERE inventory_id IS NOT NULL AND date_id IS NOT NULL AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
+    AND date_id IN (SELECT date_id FROM calendar) AND product_id IN (SELECT product_id FROM products)
+    AND warehouse_id IN (SELECT warehouse_id FROM warehouses) AND length(inventory_id) <= 50)
+UNION ALL SELECT 'fact_purchase_orders', (SELECT count(*) FROM kept_orders)
+UNION ALL SELECT 'fact_shipments', (
+  SELECT count(*) FROM cleaned_shipments
+  WHERE shipment_id IS NOT NULL AND warehouse_id IS NOT NULL AND store_id IS NOT NULL
+    AND (po_id IS NULL OR po_id IN (SELECT po_id FROM kept_orders))
+    AND warehouse_id IN (SELECT warehouse_id FROM warehouses) AND store_id IN (SELECT store_id FROM stores)
+    AND length(shipment_id) <= 40)
+UNION ALL SELECT 'fact_inventory_aging', (
+  SELECT count(*) FROM cleaned_lots
+  WHERE lot_id IS NOT NULL AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
+    AND product_id IN (SELECT product_id FROM products) AND warehouse_id IN (SELECT warehouse_id FROM warehouses)
+    AND length(lot_id) <= 50)"""
