@@ -47,6 +47,12 @@ class Texts:
         self.ends = ends - ends[0]
         self._sums: np.ndarray | None = None
 
+    @classmethod
+    def of(cls, data: np.ndarray, ends: np.ndarray) -> Texts:
+        texts = cls.__new__(cls)
+        texts.data, texts.ends, texts._sums = data, ends, None
+        return texts
+
     def prefix_sums(self, lower: bool = False) -> np.ndarray:
         if self._sums is None:
             power, _ = _tables(len(self.data) + 1)
