@@ -7,7 +7,7 @@ left aside and probed by binary search for the few candidates that this finds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,19 +52,20 @@ def shingle_frequencies(rows: DataFrame, width: int) -> np.ndarray:
     return total
 
 
-def similar(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose texts in ``rows`` (``id``, ``text``) are alike enough, checked exactly."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-
+def sets_of(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``id`` and sorted shingle hashes (``held``) of the texts in ``rows`` whose id is in ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found, first = shingle_sets(batch, width)
             yield pa.record_batch({"id": batch.column("id"), "held": pa.array(
                 [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
 
-    held = written(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
+    return written(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
                    .mapInArrow(sets, "id long, held binary"))
 
+
+def alike_pairs(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets have at least ``percent`` of their union in common."""
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -79,6 +80,33 @@ def similar(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
             .where(alike("held_a", "held_b")).select("a", "b"))
 
 
+def connected(lists: DataFrame, check: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Components (``id``, ``component``) of sets that share an entry of ``lists`` and that ``check`` finds alike.
+
+    ``lists`` has ``shingle``, ``id`` and the set's size ``n``.  In each list all
+    others are first compared with the smallest id only, which connects groups
+    of copies without pairing them up; pairs are then formed only between sets
+    that are still in different components.
+    """
+    heads = lists.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
+    merged = written(lists.join(heads.select("shingle", "head"), "shingle"))
+    stars = merged.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    links = written(check(materialize(stars)))
+    roots = components(links)
+    placed = merged.join(roots, "id", "left").select(
+        "shingle", "id", "n", "head", F.coalesce("component", "id").alias("root"))
+    mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    placed = materialize(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
+    other = placed.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
+    fits = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("root") != F.col("other_root"))
+    left = materialize(placed.join(other, "shingle").where(
+        (F.col("id") < F.col("b")) & fits & (F.col("head") != F.col("id"))).select(F.col("id").alias("a"), "b").distinct())
+    if not left.limit(1).count():
+        return roots
+    late = materialize(check(left))
+    return components(links.union(late)) if late.limit(1).count() else roots
+
+
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -87,11 +115,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     ``component_id`` is the smallest id reachable by links.  A text of fewer
     words is one shingle; one without words links with nothing.
 
-    Documents of equal sets are represented by one.  In each list of a rare
-    shingle all others are first compared with the smallest id only, which
-    connects groups of copies without pairing them up; pairs are then formed
-    only between documents that are still in different components.  Rows that
-    repeat an id are one document; rows with a null id link with nothing and get
+    Documents of equal sets are represented by one.  Rows that repeat an id are one document; rows with a null id link with nothing and get
     a null component; an empty table gives an empty one.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -119,23 +143,12 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     first = written(sets.where("n > 0 and id is not null").groupBy(*same).agg(
         F.min("id").alias("first"), F.min_by("rare", "id").alias("rare")))
     lists = first.select(F.explode("rare").alias("shingle"), F.col("first").alias("id"), "n")
-    heads = lists.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    merged = written(lists.join(heads.select("shingle", "head"), "shingle"))
 
-    stars = merged.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(similar(materialize(stars), rows, width, percent))
-    roots = components(links)
-    placed = merged.join(roots, "id", "left").select(
-        "shingle", "id", "n", "head", F.coalesce("component", "id").alias("root"))
-    mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = materialize(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
-    other = placed.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    fits = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("root") != F.col("other_root"))
-    left = placed.join(other, "shingle").where((F.col("id") < F.col("b")) & fits & (F.col("head") != F.col("id"))).select(
-        F.col("id").alias("a"), "b").distinct()
-    late = materialize(similar(materialize(left), rows, width, percent))
-    if late.limit(1).count():
-        roots = components(links.union(late))
+    def check(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        return alike_pairs(pairs, sets_of(rows, wanted, width), percent)
+
+    roots = connected(lists, check, percent)
     classes = first.join(roots, F.col("first") == F.col("id"), "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
     return sets.join(classes, same, "left").select(

@@ -12,18 +12,20 @@ string the smallest document that has it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from shelfline.llm.hashing import Texts, slices
 
 SEED = 24
 LOW = np.uint64(0xFFFFFFFF)
 HIGH = np.uint64(32)
+NO_ID = (1 << 63) - 1
 
 
 def _sampled(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,50 +68,34 @@ UNITS = "block long, bucket long, unit binary, doc binary, alone binary, size bi
 FIRSTS = "block long, unit binary, low binary, high binary, doc binary"
 
 
-def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
-                       block_bytes: int = 8 << 20) -> DataFrame:
-    """Remove each byte covered by a string of ``length`` bytes that also starts in a document of smaller id.
+def _split(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order, first = _groups(buckets)
+    for part in np.split(order, first[1:]) if len(order) else []:
+        yield int(buckets[part[0]]), part
 
-    Texts are taken as UTF-8 bytes; strings overlap, are judged on the input and
-    never cross documents.  Returns ``key``, ``n_bytes``, ``spans`` (removed
-    runs, ``start`` and ``stop``) and ``kept`` (the bytes that stay).
 
-    Documents are spread over blocks of about ``block_bytes`` by a hash, and each
-    block reports a string once however many of its documents hold it.  A null
-    text is empty; null ids come after all others; rows of the same id don't
-    affect each other; an empty table gives an empty one.
-    """
-    total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    n = max(2, math.ceil(total / block_bytes))
-    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-                       F.coalesce(F.col(text), F.lit("")).alias("text"),
-                       F.pmod(F.xxhash64(key, F.substring(text, 1, 32)), F.lit(n)).alias("block"))
-
-    def bucket(h: np.ndarray) -> np.ndarray:
-        return (h & LOW) % np.uint64(n)
-
-    def split(h: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order, first = _groups(bucket(h))
-        for part in np.split(order, first[1:]) if len(order) else []:
-            yield int(bucket(h[part[:1]])[0]), part
+def shared_seeds(by_block: GroupedData, n: int, sample: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """For each block of documents (``id``, ``text``), its seeds that are in several documents of the corpus.
 
+    ``sample`` gives positions and hashes of a batch's seeds.  Every block reports
+    a seed once, in 4 bytes, to one of ``n`` buckets.  A rare clash of hashes
+    lets a seed through that only one document has.
+    """
     def report(table: pa.Table) -> pa.Table:
-        """Seeds of one block, each once, and whether several of its documents hold it."""
-        block, held, owners = table["block"][0].as_py(), [], []
+        held, owners = [], []
         for texts, ids in _parts(table):
-            starts, _, h = _sampled(texts, length)
+            starts, h = sample(texts)
             held.append(h)
             owners.append(ids[texts.owners(starts)])
         h, ids = np.concatenate(held), np.concatenate(owners)
         order, first = _groups(h)
         ids = ids[order]
         many = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first) if len(first) else first
-        h = h[order][first]
-        out = [(block, b, (h[p] >> HIGH).astype(np.uint32).tobytes(), many[p].astype(np.uint8).tobytes()) for b, p in split(h)]
-        return _table(out, ("block", "bucket", "seeds", "many"))
+        h, block = h[order][first], table["block"][0].as_py()
+        return _table([(block, b, (h[p] >> HIGH).astype(np.uint32).tobytes(), many[p].astype(np.uint8).tobytes())
+                       for b, p in _split((h & LOW) % np.uint64(n))], ("block", "bucket", "seeds", "many"))
 
     def repeated(table: pa.Table) -> pa.Table:
-        """For each block, which of its seeds in this bucket are in several documents."""
         seeds = [np.frombuffer(x, np.uint32) for x in table["seeds"].to_pylist()]
         many = np.concatenate([np.frombuffer(x, np.uint8) for x in table["many"].to_pylist()])
         order, first = _groups(np.concatenate(seeds))
@@ -117,21 +103,63 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
         hit = np.zeros(len(order), bool)
         hit[order] = np.repeat((sizes > 1) | (np.maximum.reduceat(many[order], first) > 0), sizes)
         parts = np.split(hit, np.cumsum([len(s) for s in seeds])[:-1])
-        out = [(k, b, s[p].tobytes()) for k, b, s, p in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), seeds, parts) if p.any()]
-        return _table(out, ("block", "bucket", "seeds"))
+        return _table([(k, b, s[p].tobytes()) for k, b, s, p in zip(
+            table["block"].to_pylist(), table["bucket"].to_pylist(), seeds, parts) if p.any()], ("block", "bucket", "seeds"))
+
+    return by_block.applyInArrow(report, SEEDS).groupBy("bucket").applyInArrow(repeated, REPEATED)
+
+
+class SharedSeeds:
+    """The seeds that ``shared_seeds`` returned for one block."""
+
+    def __init__(self, known: pa.Table, n: int):
+        self.n = np.uint64(n)
+        self.codes = np.sort(np.concatenate([np.zeros(0, np.uint64), *[
+            (np.uint64(b) << HIGH) | np.frombuffer(s, np.uint32)
+            for b, s in zip(known["bucket"].to_pylist(), known["seeds"].to_pylist())]]))
+
+    def hold(self, h: np.ndarray) -> np.ndarray:
+        if not len(self.codes):
+            return np.zeros(len(h), bool)
+        code = (((h & LOW) % self.n) << HIGH) | (h >> HIGH)
+        return self.codes[np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)] == code
+
+
+def blocks_of(docs: DataFrame, key: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
+    """``id``, ``text`` and ``block`` of all rows, spread by a hash over blocks of about ``block_bytes``; and how many."""
+    total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
+    n = max(2, math.ceil(total / block_bytes))
+    return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"),
+                       F.coalesce(F.col(text), F.lit("")).alias("text"),
+                       F.pmod(F.xxhash64(key, F.substring(text, 1, 32)), F.lit(n)).alias("block")), n
+
+
+def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
+                       block_bytes: int = 8 << 20) -> DataFrame:
+    """Remove each byte covered by a string of ``length`` bytes that also starts in a document of smaller id.
+
+    Texts are taken as UTF-8 bytes; strings overlap, are judged on the input and
+    never cross documents.  Returns ``key``, ``n_bytes``, ``spans`` (removed
+    runs, ``start`` and ``stop``) and ``kept`` (the bytes that stay).
+
+    Documents are spread over blocks of about ``block_bytes`` by a hash, and each
+    block reports a string once however many of its documents hold it.  A null
+    text is empty; null ids come after all others; rows of the same id don't
+    affect each other; an empty table gives an empty one.
+    """
+    rows, n = blocks_of(docs, key, text, block_bytes)
+    bucket = lambda h: (h & LOW) % np.uint64(n)
 
     def widen(table: pa.Table, known: pa.Table) -> pa.Table:
         """The text around each repeated seed, once per block, with the smallest document that has it."""
         if not table.num_rows or not known.num_rows:
             return _table([], ("block", "bucket", "unit", "doc", "alone", "size", "bytes"))
         block = table["block"][0].as_py()
-        wanted = np.sort(np.concatenate([(np.uint64(b) << HIGH) | np.frombuffer(s, np.uint32)
-                                         for b, s in zip(known["bucket"].to_pylist(), known["seeds"].to_pylist())]))
+        wanted = SharedSeeds(known, n)
         found = []
         for texts, ids in _parts(table):
             starts, last, h = _sampled(texts, length)
-            code = (bucket(h) << HIGH) | (h >> HIGH)
-            ok = wanted[np.minimum(np.searchsorted(wanted, code), len(wanted) - 1)] == code
+            ok = wanted.hold(h)
             starts, stops, h = starts[ok], last[ok] + length, h[ok]
             size = stops - starts
             within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
@@ -145,7 +173,7 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
         low, high = np.minimum.reduceat(doc[order], first), np.maximum.reduceat(doc[order], first)
         one = order[first]
         out = [(block, b, unit[one[p]].tobytes(), low[p].tobytes(), (low[p] == high[p]).astype(np.uint8).tobytes(),
-                size[one[p]].astype(np.int32).tobytes(), _pieces(data, size, one[p])) for b, p in split(h[one])]
+                size[one[p]].astype(np.int32).tobytes(), _pieces(data, size, one[p])) for b, p in _split(bucket(h[one]))]
         return _table(out, ("block", "bucket", "unit", "doc", "alone", "size", "bytes"))
 
     def firsts(table: pa.Table) -> pa.Table:
@@ -201,12 +229,12 @@ def drop_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pa.Table.from_pylist([dict(zip(KEPT.names, r)) for r in out], KEPT)
 
     by_block = rows.groupBy("block")
-    seeds = by_block.applyInArrow(report, SEEDS).groupBy("bucket").applyInArrow(repeated, REPEATED)
+    seeds = shared_seeds(by_block, n, lambda texts: _sampled(texts, length)[::2])
     units = by_block.cogroup(seeds.groupBy("block")).applyInArrow(widen, UNITS)
     known = units.groupBy("bucket").applyInArrow(firsts, FIRSTS)
     out = by_block.cogroup(known.groupBy("block")).applyInArrow(
         remove, "id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
-    return out.select(F.nullif("id", F.lit((1 << 63) - 1)).alias(key), "n_bytes", "spans", "kept")
+    return out.select(F.nullif("id", F.lit(NO_ID)).alias(key), "n_bytes", "spans", "kept")
 
 
 KEPT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()),
