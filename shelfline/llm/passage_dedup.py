@@ -73,7 +73,7 @@ SCHEMA = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
-                      recall: float = 0.95, min_words: int = 16, block_bytes: int = 8 << 20) -> DataFrame:
+                      recall: float = 0.95, min_words: int = 12, block_bytes: int = 8 << 20) -> DataFrame:
     """Passages that stand in several documents, and which of them are to go.
 
     Texts are cut into paragraphs of about 13 words at places that depend on the

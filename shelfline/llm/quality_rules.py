@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.tables import written
 from shelfline.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -194,7 +195,7 @@ def assess_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
-    counted = text_counts(docs, text)
+    counted = written(text_counts(docs, text))
     model = fit_votes(counted.select(rule_votes(F.col("_counts")).alias("_votes")))
     return judge(counted, model).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
