@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import col_of, day_or_null, no_nan, ratio_or_zero, yyyymmdd
+from shelfline.session import materialize
 
 INTEGRAL = ("int", "bigint", "smallint", "tinyint")
 
@@ -27,15 +28,20 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
         raise ValueError(f"{what} is missing required column(s): {', '.join(missing)}")
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
+def normalized_names(columns: Sequence[str]) -> list[str]:
     """Trim and lower-case headers, each space becoming ``_``; colliding names are an error."""
-    names = [c.strip().lower().replace(" ", "_") for c in df.columns]
+    names = [c.strip().lower().replace(" ", "_") for c in columns]
     seen: dict[str, str] = {}
-    for raw, name in zip(df.columns, names):
+    for raw, name in zip(columns, names):
         if name in seen:
             raise ValueError(f"columns {seen[name]!r} and {raw!r} both normalise to {name!r}")
         seen[name] = raw
-    return df.toDF(*names)
+    return names
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """``df`` with normalised column names."""
+    return df.toDF(*normalized_names(df.columns))
 
 
 def as_number(c, dtype: str) -> Column:
@@ -182,10 +188,17 @@ def clean_lots(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- validations and repairs
 
 def valid_sales(cleaned: DataFrame, fail_when_empty: bool = True) -> DataFrame:
-    """Sales usable for demand: quantity, price and amount all > 0 (NULL fails)."""
+    """Sales usable for demand: quantity, price and amount all > 0 (NULL fails).
+
+    With ``fail_when_empty`` the result is checkpointed, so that looking whether
+    it is empty doesn't clean the feed a second time.
+    """
     kept = (cleaned.filter((F.col("quantity_sold") > 0) & (F.col("unit_price") > 0) & (F.col("sales_amount") > 0))
             .drop("revenue", "gross_sales"))
-    if fail_when_empty and kept.isEmpty():
+    if not fail_when_empty:
+        return kept
+    kept = materialize(kept)
+    if kept.isEmpty():
         raise ValueError("no valid sales: every row has a missing or non-positive quantity, price or amount")
     return kept
 
@@ -267,7 +280,6 @@ def sequential_ids(df: DataFrame, order: Sequence[Column], prefix: str, width: i
     with one row per partition).  No global window, so no single task sees all
     rows.  Numbers wider than ``width`` keep all their digits.
     """
-    from shelfline.session import materialize
 
     spark = df.sparkSession
     keys = [f"_k{i}" for i in range(len(order))]

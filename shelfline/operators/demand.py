@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import materialize
+
 # Planning factors for expected demand.
 CATEGORY_FACTORS = {"Food & Beverages": 1.25, "Packaged Foods": 1.15, "Personal Care": 0.85,
                     "Household Care": 0.75}
@@ -89,14 +91,25 @@ def demand_forecast(daily: DataFrame, horizon_days: int = 28, level_days: int =
     return shaped.select(*key, "date", (F.col("_level") * factor).alias("forecast_units"))
 
 
-def forecast_backtest(daily: DataFrame, holdout_days: int = 28, level_days: int = 56) -> DataFrame:
-    """Mean absolute error of the forecast against the last ``holdout_days`` of history, per key."""
+def forecast_accuracy(rows: DataFrame, horizon: int = 28) -> DataFrame:
+    """Error of ``demand_forecast`` on the last ``horizon`` days, per key of ``rows`` (date, key, demand_units).
+
+    Days without a row count as 0.  The forecast sees only days before the
+    hold-out; ``plain_mae`` is the error of the key's mean over the same days.
+    """
     key = ["product_id", "warehouse_id"]
-    cut = daily.agg(F.max("date").alias("_end"))
-    split = daily.crossJoin(F.broadcast(cut))
-    train = split.filter(F.datediff("_end", "date") >= holdout_days).drop("_end")
-    test = split.filter(F.datediff("_end", "date") < holdout_days).drop("_end")
-    fc = demand_forecast(train, holdout_days, level_days)
-    return (test.join(fc, [*key, "date"])
-            .groupBy(*key).agg(F.avg(F.abs(F.col("demand_units") - F.col("forecast_units"))).alias("mae"),
-                               F.avg("demand_units").alias("mean_demand")))
+    rows = materialize(rows.select(*key, "date", "demand_units"))
+    span = rows.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = (rows.select(*key).distinct().crossJoin(F.broadcast(span))
+            .select(*key, "last", F.explode(F.sequence("first", "last")).alias("date")))
+    daily = materialize(days.join(rows, [*key, "date"], "left").select(
+        *key, "date", F.coalesce("demand_units", F.lit(0)).alias("demand_units"),
+        (F.datediff("last", "date") < horizon).alias("held_out")))
+    before = daily.where(~F.col("held_out"))
+    plain = before.groupBy(*key).agg(F.avg("demand_units").alias("plain"))
+    error = lambda c: F.avg(F.abs(F.coalesce(c, F.lit(0.0)) - F.col("demand_units")))
+    return (daily.where("held_out").join(demand_forecast(before, horizon), [*key, "date"], "left")
+            .join(plain, key, "left").groupBy(*key)
+            .agg(F.sum("demand_units").cast("bigint").alias("actual_units"),
+                 F.coalesce(F.sum("forecast_units"), F.lit(0.0)).alias("forecast_units"),
+                 error("forecast_units").alias("mae"), error("plain").alias("plain_mae")))

@@ -88,7 +88,7 @@ def stock_grid(products: DataFrame, warehouses: DataFrame, demand: DataFrame, re
 def grid_keys(products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Every product paired with every warehouse: the two dimension tables' product."""
     return (products.select("product_id").distinct()
-            .crossJoin(F.broadcast(warehouses.select("warehouse_id").distinct())))
+            .crossJoin(warehouses.select("warehouse_id").distinct()))
 
 
 def opening_stock(keys: DataFrame, demand: DataFrame, cover_days: int = 15, floor_units: int = 10) -> DataFrame:

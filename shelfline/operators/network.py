@@ -54,13 +54,13 @@ def assign_by_region(stores: DataFrame, warehouses: DataFrame) -> DataFrame:
     sizes = pools.groupBy("pool_region").agg(F.max("pool_size").alias("pool_size"))
     total = everyone.agg(F.count(F.lit(1)).alias("_all"))
     s = (stores.select("store_id", "region")
-         .join(F.broadcast(sizes), stores["region"] == sizes["pool_region"], "left")
+         .join(sizes, stores["region"] == sizes["pool_region"], "left")
          .crossJoin(F.broadcast(total)))
     s = s.select("store_id", "pool_region",
                  F.coalesce(F.col("pool_size"), F.col("_all")).alias("_size"))
     s = s.withColumn("member", F.pmod(stable_bucket_hash("store_id"), F.col("_size")))
     p = pools.select(F.col("pool_region").alias("_pr"), F.col("member").alias("_m"), "warehouse_id")
-    return (s.join(F.broadcast(p), s["pool_region"].eqNullSafe(p["_pr"]) & (s["member"] == p["_m"]), "left")
+    return (s.join(p, s["pool_region"].eqNullSafe(p["_pr"]) & (s["member"] == p["_m"]), "left")
             .select("store_id", "warehouse_id", "pool_region"))
 
 
@@ -90,7 +90,7 @@ def sourcing_shares(suppliers: DataFrame, warehouses: DataFrame) -> DataFrame:
     wh = warehouses.select("warehouse_id", "region")
     local = wh.join(sup, wh["region"] == sup["supplier_region"]).select("warehouse_id", "supplier_id", "_r")
     orphan = wh.join(sup, wh["region"] == sup["supplier_region"], "left_anti").select("warehouse_id")
-    fallback = orphan.crossJoin(F.broadcast(sup.select("supplier_id", "_r")))
+    fallback = orphan.crossJoin(sup.select("supplier_id", "_r"))
     cands = local.unionByName(fallback)
     per_wh = Window.partitionBy("warehouse_id")
     total, count = F.sum("_r").over(per_wh), F.count(F.lit(1)).over(per_wh)

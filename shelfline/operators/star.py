@@ -40,7 +40,7 @@ class TableRules:
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count_if(cond)
 
 
 def _with_parent_flags(df: DataFrame, rules: TableRules) -> tuple[DataFrame, list[str]]:
@@ -75,8 +75,7 @@ def constraint_counts(df: DataFrame, rules: TableRules) -> DataFrame:
 def quarantine_split(df: DataFrame, rules: TableRules) -> tuple[DataFrame, DataFrame]:
     """Split fact rows into (kept, quarantined with a reason) by the table's rules.
 
-    Rows sharing an id are all quarantined after the first; ids are made unique
-    by the cleaning jobs, so this only triggers on NULL ids in practice.
+    Ids are unique once a fact is cleaned, so repeated ids are not looked for.
     """
     data, flags = _with_parent_flags(df, rules)
     reasons = [F.when(F.col(rules.key).isNull(), F.lit(f"NULL {rules.key}"))]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,12 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as stopped:
+        if stopped.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None  # a first run that was stopped left no file
 
 
 def series_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators import dashboards, demand, inventory, lots, replenishment, sales, shipments
 from shelfline.operators.calendar import calendar_days
 from shelfline.plans import inputs
 from shelfline.plans.aging_jobs import aged_lots
-from shelfline.plans.inventory_jobs import derived_ledger, stock_grid
+from shelfline.plans.inventory_jobs import derived_ledger, stock_grid, warehouse_demand
 from shelfline.plans.supply_jobs import scored_shipments
+from shelfline.session import materialize
 from shelfline.sources.tables import Tables
 
 
@@ -71,5 +73,15 @@ def price_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """28-day daily demand forecast per product and warehouse from the dense demand history."""
-    daily = stock_grid(spark, root).select("product_id", "warehouse_id", "date", "demand_units")
-    return demand.demand_forecast(daily)
+    daily = materialize(stock_grid(spark, root).select("product_id", "warehouse_id", "date", "demand_units"))
+    # deliveries can run on after the last sale; those days say nothing about demand
+    sold = daily.where("demand_units > 0").agg(F.max("date").alias("last_sale"))
+    return demand.demand_forecast(daily.join(F.broadcast(sold), F.col("date") <= F.col("last_sale")).drop("last_sale"))
+
+
+def forecast_accuracy(spark: SparkSession, root: str, horizon: int = 28) -> DataFrame:
+    """Hold-out error of the demand forecast per product and warehouse, beside that of a plain mean."""
+    t = Tables(spark, root)
+    rows = (warehouse_demand(spark, root).join(t.products.select("product_id"), "product_id", "left_semi")
+            .join(t.warehouses.select("warehouse_id"), "warehouse_id", "left_semi"))
+    return demand.forecast_accuracy(rows, horizon)

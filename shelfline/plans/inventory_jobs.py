@@ -60,10 +60,10 @@ def derived_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_build(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger with shrinkage, audited (any breach fails the job), summarised and written."""
-    ledger = stock_ledger_shrink(spark, root)
+    """Ledger with shrinkage, audited, written and summarised; a breach fails the job before the old table goes."""
+    ledger = derived_ledger(spark, root)
+    quality.assert_ledger_clean(quality.audit_ledger(ledger))
     written = write_and_reload(ledger, output_dir(spark, root, "derived/fact_inventory"))
-    quality.assert_ledger_clean(quality.audit_ledger(written))
     write_and_reload(inventory.inventory_summary(written), output_dir(spark, root, "derived/inventory_summary"))
     return written
 

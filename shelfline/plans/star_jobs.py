@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.operators import cleaning, quality, star
 from shelfline.operators.calendar import calendar_days
 from shelfline.plans import inputs
-from shelfline.session import output_dir
+from shelfline.session import materialize, output_dir
 from shelfline.sources.sinks import write_and_reload
 from shelfline.sources.tables import Tables
 
@@ -75,35 +75,29 @@ def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
 def star_publish(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the star: dimensions, then facts with rule-breaking rows quarantined.
 
-    Refuses to start on an empty dimension; orders are settled before shipments,
-    which must reference a published order; fails when published sales,
-    inventory or orders are empty.  Every table is overwritten whole.
+    Orders are settled before shipments, which must reference a published order.
+    An empty dimension, or no sales, inventory or orders to publish, fails the
+    job before any table is replaced.  Every table is overwritten whole.
     """
     dims, facts = _star_inputs(spark, root)
     empty = [name for name, df in dims.items() if df.isEmpty()]
     if empty:
         raise ValueError(f"refusing to publish: empty dimension(s) {', '.join(empty)}")
-    base = output_dir(spark, root, "star")
-    counts = []
-    published = {}
-    for name, df in dims.items():
-        ddl = star.STAR_SCHEMAS[name]
-        published[name] = write_and_reload(star.conform_to(df, ddl), f"{base}/{name}")
-    quarantined = []
-    order_rules = _rules(published, facts, facts["fact_purchase_orders"])
+    dims = {name: star.conform_to(df, star.STAR_SCHEMAS[name]) for name, df in dims.items()}
+    facts = {name: materialize(df) for name, df in facts.items()}
+    ready, quarantined = dict(dims), []
+    for names in (("fact_sales", "fact_inventory", "fact_purchase_orders"), ("fact_shipments", "fact_inventory_aging")):
+        rules = _rules(dims, facts, ready.get("fact_purchase_orders", facts["fact_purchase_orders"]))
+        for name in names:
+            ready[name], bad = star.quarantine_split(facts[name], rules[name])
+            quarantined.append(bad)
     for name in ("fact_sales", "fact_inventory", "fact_purchase_orders"):
-        kept, bad = star.quarantine_split(facts[name], order_rules[name])
-        published[name] = write_and_reload(kept, f"{base}/{name}")
-        quarantined.append(bad)
-    settled = _rules(published, facts, published["fact_purchase_orders"])
-    for name in ("fact_shipments", "fact_inventory_aging"):
-        kept, bad = star.quarantine_split(facts[name], settled[name])
-        published[name] = write_and_reload(kept, f"{base}/{name}")
-        quarantined.append(bad)
+        if ready[name].isEmpty():
+            raise ValueError(f"refusing to publish: {name} would be empty")
+    base = output_dir(spark, root, "star")
+    published = {name: write_and_reload(df, f"{base}/{name}") for name, df in ready.items()}
     write_and_reload(quality.union_all(quarantined), f"{base}/quarantine")
-    for name in ("fact_sales", "fact_inventory", "fact_purchase_orders"):
-        if published[name].isEmpty():
-            raise ValueError(f"published {name} is empty")
+    counts = []
     for name, df in published.items():
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
                                                                            "row_count"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -48,14 +50,15 @@ def output_dir(spark: SparkSession, root: str, job: str) -> str:
     """Folder where a job run over the tables at ``root`` writes its outputs.
 
     ``spark.shelfline.output.dir`` wins when set; otherwise outputs go below
-    the shared folder, one subfolder per input location so that runs over
-    different inputs never overwrite each other.
+    the shared folder, one subfolder per input location, named by its whole
+    path, so that runs over different inputs never overwrite each other.
     """
     base = spark.conf.get("spark.shelfline.output.dir", None)
     if not base:
         base = shared_dir(spark) + "/shelfline-output"
-    tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in root.rstrip("/").rsplit("/", 1)[-1])
-    return f"{base.rstrip('/')}/{tag}/{job}"
+    whole = root.rstrip("/")
+    tag = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in whole.rsplit("/", 1)[-1])
+    return f"{base.rstrip('/')}/{tag}-{hashlib.sha256(whole.encode()).hexdigest()[:12]}/{job}"
 
 
 def materialize(df):
