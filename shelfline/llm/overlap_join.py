@@ -75,22 +75,46 @@ def alike_pairs(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
             out.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(out)
 
-    return (pairs.join(held.select(F.col("id").alias("a"), F.col("held").alias("held_a")), "a")
-            .join(held.select(F.col("id").alias("b"), F.col("held").alias("held_b")), "b")
-            .where(alike("held_a", "held_b")).select("a", "b"))
+    @F.pandas_udf("binary")
+    def binned(sets: pd.Series) -> pd.Series:
+        counts = [np.bincount(np.frombuffer(x, np.uint8)[::8], minlength=256) for x in sets]
+        return pd.Series([c.astype(np.uint16).tobytes() if c.max() < 1 << 16 else b"" for c in counts])
+
+    @F.pandas_udf("boolean")
+    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
+        out = []
+        for x, y in zip(left, right):
+            x, y = np.frombuffer(x, np.uint16).astype(np.int64), np.frombuffer(y, np.uint16).astype(np.int64)
+            most = int(np.minimum(x, y).sum()) if len(x) and len(y) else None
+            out.append(most is None or 100 * most >= percent * int(x.sum() + y.sum() - most))
+        return pd.Series(out)
+
+    def beside(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(values.select(F.col("id").alias(side), F.col(name).alias(f"{name}_{side}")), side)
+        return pairs
+
+    # counts of hashes by their last byte bound what two sets can share, in a fraction of the sets' size
+    bins = held.select("id", binned("held").alias("bins"))
+    near = materialize(beside(pairs, bins, "bins").where(possible("bins_a", "bins_b")).select("a", "b"))
+    return beside(near, held, "held").where(alike("held_a", "held_b")).select("a", "b")
 
 
 def connected(lists: DataFrame, check: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components (``id``, ``component``) of sets that share an entry of ``lists`` and that ``check`` finds alike.
 
-    ``lists`` has ``shingle``, ``id`` and the set's size ``n``.  In each list all
-    others are first compared with the smallest id only, which connects groups
-    of copies without pairing them up; pairs are then formed only between sets
-    that are still in different components.
+    ``lists`` has ``shingle``, ``id`` and the set's size ``n``.  A set is first
+    compared with one other only, that of the lists' smallest ids which it meets
+    in most lists; this connects groups of copies without pairing them up.  Pairs
+    are then formed only between sets that are still in different components.
     """
-    heads = lists.groupBy("shingle").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    merged = written(lists.join(heads.select("shingle", "head"), "shingle"))
-    stars = merged.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    heads = lists.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("first"), F.max("id").alias("last")).select(
+        "shingle", F.col("first.id").alias("head"), F.col("first.n").alias("head_n"), "last").where("head < last")
+    merged = written(lists.join(heads.drop("last"), "shingle"))
+    alike_in_size = 100 * F.least("n", "head_n") >= percent * F.greatest("n", "head_n")
+    shared = merged.where((F.col("id") != F.col("head")) & alike_in_size).groupBy("id", "head").count()
+    stars = shared.groupBy(F.col("id").alias("b")).agg(
+        F.max_by("head", F.struct("count", -F.col("head"))).alias("a")).select("a", "b")
     links = written(check(materialize(stars)))
     roots = components(links)
     placed = merged.join(roots, "id", "left").select(
@@ -100,7 +124,7 @@ def connected(lists: DataFrame, check: Callable[[DataFrame], DataFrame], percent
     other = placed.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
     fits = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("root") != F.col("other_root"))
     left = materialize(placed.join(other, "shingle").where(
-        (F.col("id") < F.col("b")) & fits & (F.col("head") != F.col("id"))).select(F.col("id").alias("a"), "b").distinct())
+        (F.col("id") < F.col("b")) & fits).select(F.col("id").alias("a"), "b").distinct())
     if not left.limit(1).count():
         return roots
     late = materialize(check(left))
