@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.hashing import Texts, shingles, slices
@@ -52,6 +52,20 @@ def shingle_frequencies(rows: DataFrame, width: int) -> np.ndarray:
     return total
 
 
+def near_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose id is in ``wanted``, and some others: a bitmap of 4 MB, whatever the input, spares their shuffle."""
+    def cell(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(1 << 25)) + 1
+
+    bits = wanted.groupBy(F.bitmap_bucket_number(cell("id")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell("id"))).alias("bits"))
+    at = F.bitmap_bit_position(cell("id"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, cast(place % 8 as int)) & 1 = 1")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(cell("id"))).join(F.broadcast(bits), "bucket")
+            .withColumns({"byte": byte, "place": at}).where(is_set).select(*rows.columns))
+
+
 def sets_of(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``id`` and sorted shingle hashes (``held``) of the texts in ``rows`` whose id is in ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,44 +74,46 @@ def sets_of(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"id": batch.column("id"), "held": pa.array(
                 [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
 
-    return written(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
+    return written(near_ids(rows, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "text")
                    .mapInArrow(sets, "id long, held binary"))
 
 
-def alike_pairs(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets have at least ``percent`` of their union in common."""
+def _beside(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("id").alias(side), F.col(name).alias(f"{name}_{side}")), side)
+    return pairs
+
+
+def possible_pairs(pairs: DataFrame, bins: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sets are too different by their ``bins``, the counts of hashes by last byte.
+
+    The smaller count of each bin bounds what two sets can share, in a fraction
+    of the sets' size.  Empty bins exclude nothing.
+    """
     @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(left, right):
-            x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if len(x) else 0
-            out.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
+            x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+            most = int(np.minimum(x, y).sum()) if len(x) and len(y) else None
+            out.append(most is None or 100 * most >= percent * (int(x.sum()) + int(y.sum()) - most))
         return pd.Series(out)
 
-    @F.pandas_udf("binary")
-    def binned(sets: pd.Series) -> pd.Series:
-        counts = [np.bincount(np.frombuffer(x, np.uint8)[::8], minlength=256) for x in sets]
-        return pd.Series([c.astype(np.uint16).tobytes() if c.max() < 1 << 16 else b"" for c in counts])
+    return _beside(pairs, bins, "bins").where(possible("bins_a", "bins_b")).select("a", "b")
+
 
+def alike_pairs(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets have at least ``percent`` of their union in common."""
     @F.pandas_udf("boolean")
-    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint16).astype(np.int64), np.frombuffer(y, np.uint16).astype(np.int64)
-            most = int(np.minimum(x, y).sum()) if len(x) and len(y) else None
-            out.append(most is None or 100 * most >= percent * int(x.sum() + y.sum() - most))
+            x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if len(x) else 0
+            out.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(out)
 
-    def beside(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(values.select(F.col("id").alias(side), F.col(name).alias(f"{name}_{side}")), side)
-        return pairs
-
-    # counts of hashes by their last byte bound what two sets can share, in a fraction of the sets' size
-    bins = held.select("id", binned("held").alias("bins"))
-    near = materialize(beside(pairs, bins, "bins").where(possible("bins_a", "bins_b")).select("a", "b"))
-    return beside(near, held, "held").where(alike("held_a", "held_b")).select("a", "b")
+    return _beside(pairs, held, "held").where(alike("held_a", "held_b")).select("a", "b")
 
 
 def connected(lists: DataFrame, check: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -150,27 +166,31 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
             found, first = shingle_sets(batch, width)
             seen = order.value[(found & np.uint64(CELLS - 1)).astype(np.int64)]
             sizes = np.diff(first)
-            rare, one, two = [], [], []
+            rare, one, two, bins = [], [], [], []
             for a, b in zip(first[:-1], first[1:]):
                 own = found[a:b]
                 most = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
                 rare.append(own[np.argsort(seen[a:b], kind="stable")[:most]].view(np.int64))
                 one.append(np.bitwise_xor.reduce(own) if len(own) else 0)
                 two.append((own * (own >> np.uint64(7))).sum(dtype=np.uint64))
+                counts = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256)
+                bins.append(counts.astype(np.uint8).tobytes() if counts.max() < 256 else b"")
             yield pa.record_batch({
                 "id": batch.column("id"), "n": pa.array(sizes, pa.int64()),
                 "s1": np.array(one, np.uint64).view(np.int64), "s2": np.array(two, np.uint64).view(np.int64),
-                "rare": pa.array(rare, pa.list_(pa.int64()))})
+                "rare": pa.array(rare, pa.list_(pa.int64())), "bins": pa.array(bins, pa.binary())})
 
-    sets = written(rows.mapInArrow(profile, "id long, n long, s1 long, s2 long, rare array<long>"))
+    sets = written(rows.mapInArrow(profile, "id long, n long, s1 long, s2 long, rare array<long>, bins binary"))
     same = ["n", "s1", "s2"]
     first = written(sets.where("n > 0 and id is not null").groupBy(*same).agg(
-        F.min("id").alias("first"), F.min_by("rare", "id").alias("rare")))
+        F.min("id").alias("first"), F.min_by(F.struct("rare", "bins"), "id").alias("held")).select(
+        *same, "first", "held.rare", "held.bins"))
     lists = first.select(F.explode("rare").alias("shingle"), F.col("first").alias("id"), "n")
 
     def check(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        return alike_pairs(pairs, sets_of(rows, wanted, width), percent)
+        near = materialize(possible_pairs(pairs, first.select(F.col("first").alias("id"), "bins"), percent))
+        wanted = materialize(near.select(F.col("a").alias("id")).union(near.select("b")).distinct())
+        return alike_pairs(near, sets_of(rows, wanted, width), percent)
 
     roots = connected(lists, check, percent)
     classes = first.join(roots, F.col("first") == F.col("id"), "left").select(
