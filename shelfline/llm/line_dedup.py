@@ -77,9 +77,9 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     found = (docs.select(F.col(key).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line"))
-             .select("id", "pos", line_key(F.col("line")).alias("line"))
-             .where(F.length("line") >= min_chars)
-             .select("id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(7), "line").alias("h2")))
+             .where(F.length(F.btrim("line", F.lit(BLANKS))) >= min_chars)  # as long as the key, and cheaper
+             .select("id", "pos", F.xxhash64(line_key(F.col("line"))).alias("h1"),
+                     F.xxhash64(F.lit(7), line_key(F.col("line"))).alias("h2")))
     edges = docs.select(F.percentile_approx(key, [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     part = sum((F.when(F.col("id") > F.lit(e), 0).otherwise(1) for e in edges), F.lit(0))
     held = written(found.groupBy(*HASH, "id").agg(F.collect_set("pos").alias("places"))
