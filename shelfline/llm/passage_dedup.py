@@ -9,22 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.hashing import Texts, mixed, shingles
+from shelfline.llm.hashing import Texts, mixed
 from shelfline.llm.overlap_join import alike_pairs, connected
 from shelfline.llm.repeated_text import SharedSeeds, _parts, blocks_of, shared_seeds
 from shelfline.llm.tables import written
 
 REACH = 6
+ROWS = 2  # with one, a common turn of phrase brings thousands of different paragraphs together
 NONE = np.uint64((1 << 64) - 1)
 
 
 def bands_needed(similarity: float, recall: float) -> int:
-    """Bands of one MinHash each that find a pair of this similarity at least this often.
-
-    Five neighbouring words are rarely shared by chance, so longer bands would
-    lose recall without sparing work.
-    """
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+    """Bands of ``ROWS`` MinHashes each that find a pair of this similarity at least this often."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** ROWS))
 
 
 def _paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,27 +43,49 @@ def _paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return words, starts, stops, np.r_[begins, len(words)]
 
 
-def _keys(words: np.ndarray, begins: np.ndarray, width: int, bands: int) -> np.ndarray:
-    """One MinHash per band and paragraph; ``NONE`` where a paragraph has fewer than ``width`` words."""
-    if len(begins) < 2:
-        return np.zeros((bands, 0), np.uint64)
-    runs = np.full(len(words), NONE)
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on."""
     size = max(0, len(words) - width + 1)
     value = np.zeros(size, np.uint64)
     for k in range(width):
         value = value * np.uint64(0x9E3779B97F4A7C15) + words[k:k + size]
-    runs[:size] = value
+    return value
+
+
+def _keys(words: np.ndarray, begins: np.ndarray, width: int, bands: int) -> np.ndarray:
+    """One key per band and paragraph; ``NONE`` where a paragraph has fewer than ``width`` words."""
+    if len(begins) < 2:
+        return np.zeros((bands, 0), np.uint64)
+    runs = np.full(len(words), NONE)
+    value = _runs(words, width)
+    runs[:len(value)] = value
     whole = np.ones(len(words), bool)
     for back in range(1, width):
         edge = begins[1:] - back
         whole[edge[edge >= 0]] = False
     keys = []
     for band in range(bands):
-        least = np.minimum.reduceat(np.where(whole, mixed(runs + np.uint64(band * 2 + 1)), NONE), begins[:-1])
-        keys.append(np.where(least == NONE, NONE, mixed(least + np.uint64(band))))
+        key = np.full(len(begins) - 1, band, np.uint64)
+        for row in range(ROWS):
+            spread = mixed(runs + np.uint64((band * ROWS + row) * 2 + 1))
+            least = np.minimum.reduceat(np.where(whole, spread, NONE), begins[:-1])
+            key = mixed(key * np.uint64(3) + least)
+        keys.append(np.where(least == NONE, NONE, key))
     return np.array(keys)
 
 
+def _sets(words: np.ndarray, begin: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingles of paragraphs of at least ``width`` words in a row, and where each one's begin."""
+    sizes = end - begin - width + 1
+    owner = np.repeat(np.arange(len(begin)), sizes)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = mixed(_runs(words, width)[begin[owner] + within])
+    order = np.lexsort((found, owner))
+    found = found[order]
+    new = np.r_[True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])][:len(found)]
+    return found[new], np.r_[0, np.cumsum(np.bincount(owner[new], minlength=len(begin)))]
+
+
 PASSAGES = "id long, start long, stop long, name long, n long, keys array<long>, held binary"
 SCHEMA = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("name", pa.int64()),
                     ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("held", pa.binary())])
@@ -103,15 +122,19 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             words, starts, stops, begins = _paragraphs(texts)
             keys = _keys(words, begins, width, bands)
             hit = np.flatnonzero((wanted.hold(keys.ravel()).reshape(keys.shape) & (keys != NONE)).any(axis=0))
-            for k, doc in zip(hit.tolist(), ids[texts.owners(starts[begins[hit]])].tolist()):
-                a, b = begins[k], begins[k + 1]
-                own, _ = shingles(words[a:b], np.array([0, b - a]), width)
-                name = mixed(np.array([(own * (own >> np.uint64(7))).sum(dtype=np.uint64) + np.uint64(len(own))]))
-                out.append((doc, int(starts[a]), int(stops[b - 1]), int(name.view(np.int64)[0]), len(own),
-                            keys[:, k].view(np.int64).tolist(), own.tobytes(), texts.ends[texts.owners(starts[a:a + 1])[0]]))
-        return pa.Table.from_pylist([
-            {"id": r[0], "start": r[1] - int(r[7]), "stop": r[2] - int(r[7]), "name": r[3], "n": r[4], "keys": r[5], "held": r[6]}
-            for r in out], SCHEMA)
+            if not len(hit):
+                continue
+            begin, end = begins[hit], begins[hit + 1]
+            own, first = _sets(words, begin, end, width)
+            sizes = np.diff(first)
+            name = mixed(np.add.reduceat(own * (own >> np.uint64(7)), first[:-1]) + sizes.astype(np.uint64))
+            text = texts.owners(starts[begin])
+            out.append(pa.table([
+                pa.array(ids[text], pa.int64()), starts[begin] - texts.ends[text], stops[end - 1] - texts.ends[text],
+                name.view(np.int64), sizes,
+                pa.ListArray.from_arrays(np.arange(len(hit) + 1, dtype=np.int32) * bands, keys[:, hit].T.ravel().view(np.int64)),
+                pa.array([own[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], SCHEMA.names).cast(SCHEMA))
+        return pa.concat_tables(out) if out else SCHEMA.empty_table()
 
     by_block = rows.groupBy("block")
     seeds = shared_seeds(by_block, n, sample)
