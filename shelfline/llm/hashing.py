@@ -78,7 +78,8 @@ class Texts:
         size = max(0, len(self.data) - n + 1)
         ok = np.ones(size + n, bool)
         for back in range(1, n):
-            ok[np.maximum(self.ends[1:] - back, 0)] = False
+            last = self.ends[1:] - back
+            ok[last[last >= self.ends[:-1]]] = False
         if len(self.data) < n:
             return ok[:0]
         return ok[:size]

@@ -88,6 +88,13 @@ def test_repeated_strings(docs, nothing, texts):
     assert repeated_text.drop_repeated_text(nothing).count() == 0
 
 
+def test_repeated_string_after_empty_texts(spark):
+    line = _prose(random.Random(4), 20)[:50]
+    rows = [*((k, "") for k in range(20)), *((k, line) for k in range(20, 26))]
+    got = repeated_text.drop_repeated_text(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: bytes(r.kept).decode() for r in got.collect()} == {k: line if k == 20 else "" for k, _ in rows}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_overlap_groups(docs, nothing, texts, width, percent):
     sets = {}
