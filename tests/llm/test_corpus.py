@@ -210,3 +210,13 @@ def test_leaks(spark, docs, nothing, texts):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(500, 0), (501, 1)}
     assert decontaminate.find_leaks(nothing, benchmark).count() == 0
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_copies_of_thousands_of_items(spark):
+    rng = random.Random(9)
+    common = _prose(rng, 3000).split()
+    items = [" ".join(rng.choices(common, k=rng.randint(15, 60))) for _ in range(3000)]
+    held = [(k, f"{_prose(rng, 40)} {items[k]} {_prose(rng, 40)}") for k in range(0, 3000, 10)]
+    found = decontaminate.find_leaks(spark.createDataFrame(held, "doc_id long, text string"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in held}
