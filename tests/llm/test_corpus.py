@@ -220,3 +220,13 @@ def test_copies_of_thousands_of_items(spark):
     found = decontaminate.find_leaks(spark.createDataFrame(held, "doc_id long, text string"),
                                      spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in held}
+
+
+def test_short_item_among_rare_words(spark):
+    rng = random.Random(10)
+    item = _prose(rng, 8)
+    # most documents hold the item's words, so that they weigh little beside those around the copy
+    mixed = [(k, " ".join(f"{w} {_prose(rng, 9)}" for w in item.split())) for k in range(1, 400)]
+    docs = spark.createDataFrame([(0, f"{_prose(rng, 40)} {item} {_prose(rng, 40)}"), *mixed], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 7)]
