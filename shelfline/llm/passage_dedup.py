@@ -24,11 +24,13 @@ def bands_needed(similarity: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** ROWS))
 
 
-def _paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _paragraphs(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, word starts and stops, and the first word of every paragraph, with the end of the last.
 
     A paragraph starts at a word whose hash is the smallest of its neighbourhood,
-    so a passage is cut alike wherever it stands in a document's lines.
+    so a passage is cut alike wherever it stands in a document's lines.  Where a
+    short phrase repeats, its pieces of under ``width`` words form one paragraph;
+    a single such piece belongs to the paragraph before it.
     """
     starts, stops, first = texts.words()
     words = texts.spans(starts, stops, lower=True)
@@ -39,7 +41,12 @@ def _paragraphs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     for back in range(-REACH, REACH):
         edge = first + back
         cut[edge[(edge >= 0) & (edge < len(words))]] = False
-    begins = np.union1d(np.flatnonzero(cut), first[:-1][np.diff(first) > 0])
+    heads = first[:-1][np.diff(first) > 0]
+    begins = np.union1d(np.flatnonzero(cut), heads)
+    short = np.diff(np.r_[begins, len(words)]) < width
+    begins = begins[~(short & np.r_[False, short[:-1]]) | np.isin(begins, heads)]
+    short = np.diff(np.r_[begins, len(words)]) < width
+    begins = begins[~short | np.isin(begins, heads)]
     return words, starts, stops, np.r_[begins, len(words)]
 
 
@@ -86,9 +93,9 @@ def _sets(words: np.ndarray, begin: np.ndarray, end: np.ndarray, width: int) ->
     return found[new], np.r_[0, np.cumsum(np.bincount(owner[new], minlength=len(begin)))]
 
 
-PASSAGES = "id long, start long, stop long, name long, n long, keys array<long>, held binary"
+PASSAGES = "id long, start long, stop long, name long, n long, words long, keys array<long>, held binary"
 SCHEMA = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("name", pa.int64()),
-                    ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("held", pa.binary())])
+                    ("n", pa.int64()), ("words", pa.int64()), ("keys", pa.list_(pa.int64())), ("held", pa.binary())])
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
@@ -110,7 +117,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     bands = bands_needed(percent / 100, recall)
 
     def sample(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words, starts, _, begins = _paragraphs(texts)
+        words, starts, _, begins = _paragraphs(texts, width)
         keys = _keys(words, begins, width, bands)
         at = np.tile(starts[begins[:-1]], bands)
         ok = keys.ravel() != NONE
@@ -119,7 +126,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def select(table: pa.Table, known: pa.Table) -> pa.Table:
         wanted, out = SharedSeeds(known, n), []
         for texts, ids in _parts(table) if known.num_rows and table.num_rows else ():
-            words, starts, stops, begins = _paragraphs(texts)
+            words, starts, stops, begins = _paragraphs(texts, width)
             keys = _keys(words, begins, width, bands)
             hit = np.flatnonzero((wanted.hold(keys.ravel()).reshape(keys.shape) & (keys != NONE)).any(axis=0))
             if not len(hit):
@@ -131,7 +138,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             text = texts.owners(starts[begin])
             out.append(pa.table([
                 pa.array(ids[text], pa.int64()), starts[begin] - texts.ends[text], stops[end - 1] - texts.ends[text],
-                name.view(np.int64), sizes,
+                name.view(np.int64), sizes, end - begin,
                 pa.ListArray.from_arrays(np.arange(len(hit) + 1, dtype=np.int32) * bands, keys[:, hit].T.ravel().view(np.int64)),
                 pa.array([own[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], SCHEMA.names).cast(SCHEMA))
         return pa.concat_tables(out) if out else SCHEMA.empty_table()
@@ -144,7 +151,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lists = texts.select(F.explode("keys").alias("shingle"), "id", "n")
     roots = connected(lists, lambda pairs: alike_pairs(pairs, texts.select("id", "held"), percent), percent)
     classed = passages.join(roots.withColumnRenamed("id", "name"), "name", "left").select(
-        "id", "start", "stop", (F.col("n") + width - 1).alias("words"), F.coalesce("component", "name").alias("class"))
+        "id", "start", "stop", "words", F.coalesce("component", "name").alias("class"))
     spread = classed.groupBy("class").agg(F.min("id").alias("class_id"), F.max("id").alias("last")).where("class_id < last")
     repeated = classed.join(spread.select("class", "class_id"), "class")
     along = Window.partitionBy("id").orderBy("start", "stop")

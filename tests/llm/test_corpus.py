@@ -125,6 +125,14 @@ def test_passages(docs, nothing, texts):
     assert passage_dedup.repeated_passages(nothing).count() == 0
 
 
+def test_passages_that_repeat_a_phrase(spark):
+    rng = random.Random(6)
+    repeated = [" ".join([_prose(rng, n)] * (60 // n)) for n in (1, 2, 3, 4, 7) for _ in range(4)]
+    rows = [(2 * k + part, f"{_prose(rng, 40)} {p} {_prose(rng, 40)}") for k, p in enumerate(repeated) for part in (0, 1)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed")
+    assert {r.doc_id for r in found.collect()} == {2 * k + 1 for k in range(len(repeated))}
+
+
 def test_packing_round_trip(docs, nothing, texts):
     from tokenizers import Tokenizer
 
