@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +239,13 @@ def test_short_item_among_rare_words(spark):
     docs = spark.createDataFrame([(0, f"{_prose(rng, 40)} {item} {_prose(rng, 40)}"), *mixed], "doc_id long, text string")
     found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 7)]
+
+
+@pytest.mark.parametrize("dense", [0, 8192])
+def test_latent_space_knows_all_documents(spark, monkeypatch, dense):
+    monkeypatch.setattr(decontaminate, "DENSE", dense)
+    words = [f"word{k}" for k in range(60)]
+    rows = [(k, f"{_prose(random.Random(k), 3)} {words[k] if k < 60 else ''}") for k in range(4200)]
+    known = decontaminate.Vocabulary(words)
+    basis = decontaminate.latent_basis(spark.createDataFrame(rows, "id long, text string"), known, np.ones(60, np.float32), 20)
+    assert (np.abs(basis).max(axis=1) > 1e-3).all()
