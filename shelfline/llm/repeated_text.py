@@ -1,12 +1,12 @@
-"""Removal of byte strings that already occur in an earlier document, by sorting sampled suffixes.
-
-Ordering every suffix of a corpus would move many times its size.  As in induced
-suffix sorting, only suffixes at local minima are sorted, and the others follow
-from them: each string of ``length`` bytes belongs to the smallest seed inside
-it, so equal strings belong to equal seeds at the same distance.  Seeds are
-ranked in Spark's disk-backed shuffle; those of one document end there.  For the
-rest, the text around the seed goes on to a second sort, which carries for every
-string the smallest document that has it.
+"""Removal of byte strings that already occur in an earlier document, by fingerprints of sampled seeds.
+
+Sorting every suffix of a corpus by its first 50 bytes would move 50 times its
+size.  No suffixes are sorted here: each string of ``length`` bytes belongs to
+the seed with the smallest hash inside it, so equal strings belong to equal seeds
+at the same distance.  Seeds are grouped by hash in Spark's disk-backed shuffle;
+those of one document end there.  For the rest, the text around the seed goes on
+to a second step, which groups the strings by hash and finds for each the
+smallest document that has it.
 """
 
 from __future__ import annotations
