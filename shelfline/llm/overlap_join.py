@@ -1,8 +1,8 @@
 """Similarity join of documents on word shingles, exact for a Jaccard threshold.
 
-Every document looks for others that share enough shingles with it.  Only the
-lists of its rarest shingles are merged; the long lists of frequent ones are
-left aside and probed by binary search for the few candidates that this finds.
+A prefix filter finds the candidates: two documents that are alike enough share
+at least one of their rarest shingles, so only the short lists of those are
+joined.  The whole sets of the candidates are then compared.
 """
 
 from __future__ import annotations
