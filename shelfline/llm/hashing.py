@@ -88,10 +88,13 @@ class Texts:
         """Index of the text that holds each position."""
         return np.searchsorted(self.ends, positions, side="right") - 1
 
-    def words(self, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and stops of all words (runs without ASCII blanks), and where each text's words begin."""
+    def words(self, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and stops of all words, and where each text's words begin.
+
+        ``between`` tells for each byte whether it parts words; by default ASCII blanks do.
+        """
         blank = np.ones(len(self.data) + 2, bool)
-        blank[1:-1] = _SPACE[self.data]
+        blank[1:-1] = between[self.data]
         starts = blank[:-1] & ~blank[1:]
         stops = ~blank[:-1] & blank[1:]
         edges = self.ends[1:-1]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.session import materialize, shared_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def written(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
@@ -21,7 +24,17 @@ def written(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     df.write.parquet(path, partitionBy=partition_by)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the folder of a table that ``written`` returned and that nothing reads any more."""
+    path = _folders.pop(table, None)
+    if path is not None:
+        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def components(edges: DataFrame) -> DataFrame:
