@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from shelfline.llm.tables import discard, written
 
 SAMPLE = 10  # one document in so many is sampled
 MOST_BITS = 27
+BATCH_BYTES = 1 << 19
 _STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BETWEEN = _STOPS | np.isin(np.arange(256), list(b" \t"))
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t", b"abcdefghijklmnopqrstuvwxyz ")
@@ -79,6 +81,10 @@ class Words:
             keys = mixed(keys[:-1] * np.uint64(_BASE) + self.codes[n - 1:]) if len(keys) else keys
             yield n, keys, self.piece[:len(keys)] == self.piece[len(self.piece) - len(keys):]
 
+    def labels(self, texts: np.ndarray, phrases: list[str]) -> pa.Array:
+        """Each phrase after the language of its text and a tab, which no phrase holds."""
+        return pc.binary_join_element_wise(self.langs.take(pa.array(texts)).cast(pa.string()), pa.array(phrases, pa.string()), "\t")
+
     def spelled(self, at: np.ndarray, n: int) -> list[str]:
         """The phrases of ``n`` words from the words ``at`` on, in lower case with single blanks."""
         data = self.texts.data.tobytes().translate(_PLAIN)
@@ -86,10 +92,36 @@ class Words:
         return [(b" ".join(p.split(b" ")) if b"  " not in p else b" ".join(w for w in p.split(b" ") if w)).decode() for p in out]
 
 
+def _summed(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows with ``n`` summed over equal other columns, as far as about ``most`` rows at a time allow."""
+    def total(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        names = held[0].schema.names
+        table = pa.Table.from_batches(held).group_by([c for c in names if c != "n"], use_threads=False).aggregate([("n", "sum")])
+        return table.rename_columns([c.removesuffix("_sum") for c in table.column_names]).select(names).combine_chunks().to_batches(max_chunksize=1 << 16)
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > most:
+            held = total(held)
+            rows = sum(map(len, held))
+            if rows > most // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from total(held)
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    """Sums of ``n`` per key; tasks have summed their own rows, so these go straight to where their key belongs."""
+    return counts.repartition("key").groupBy(*[c for c in counts.columns if c != "n"]).agg(F.sum("n").alias("n"))
+
+
 def _sampled(docs: DataFrame, words: KeySet | None, most: int) -> DataFrame:
     """Keys and counts of single words or, once these are known, of the phrases made of ``words`` only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 23):
+        for batch in slices(batches, "text", BATCH_BYTES):
             found = []
             run_of, ok = Words(batch), None
             for n, keys, whole in run_of.phrases(1 if words is None else most):
@@ -103,7 +135,7 @@ def _sampled(docs: DataFrame, words: KeySet | None, most: int) -> DataFrame:
             codes, distinct = pd.factorize(np.concatenate(found) if found else np.zeros(0, np.uint64))
             yield pa.record_batch({"key": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct)).astype(np.int64)})
 
-    return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return _totals(docs.mapInArrow(lambda batches: _summed(run(batches)), "key long, n long"))
 
 
 def _counted(docs: DataFrame, proposed: KeySet, missed: KeySet | None, most: int) -> DataFrame:
@@ -119,14 +151,14 @@ def _counted(docs: DataFrame, proposed: KeySet, missed: KeySet | None, most: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, lost = (None if bits is None else KeySet(bits) for bits in shared.value)
-        for batch in slices(batches, "text", 1 << 23):
+        for batch in slices(batches, "text", BATCH_BYTES):
             words = Words(batch)
             rows = []
             if lost is None:
                 of_lang = pd.DataFrame({"key": words.lang_keys, "at": np.arange(len(batch)), "n": np.diff(words.first)}).groupby(
                     "key").agg({"at": "first", "n": "sum"})
-                rows.append((np.zeros(len(of_lang), np.uint64), words.langs.take(pa.array(of_lang["at"])),
-                             pa.array([""] * len(of_lang), pa.string()), of_lang["n"].to_numpy()))
+                rows.append((np.zeros(len(of_lang), np.uint64), words.labels(of_lang["at"].to_numpy(), [""] * len(of_lang)),
+                             of_lang["n"].to_numpy()))
             held = opened = None
             for n, key, whole in words.phrases(most):
                 ready = np.flatnonzero(whole if n == 1 else whole & held[:-1] & held[1:])  # both phrases that lack an end word are held
@@ -142,15 +174,15 @@ def _counted(docs: DataFrame, proposed: KeySet, missed: KeySet | None, most: int
                     if named:
                         some = np.zeros(len(distinct), np.int64)
                         some[codes] = at
-                        labels = words.langs.take(pa.array(words.owner[some])), pa.array(words.spelled(some, n), pa.string())
+                        labels = words.labels(words.owner[some], words.spelled(some, n))
                     else:
-                        labels = pa.nulls(len(distinct), pa.string()), pa.nulls(len(distinct), pa.string())
-                    rows.append((distinct, *labels, np.bincount(codes, minlength=len(distinct))))
-            key, lang, phrase, count = zip(*rows)
-            yield pa.record_batch({"key": np.concatenate(key).view(np.int64), "lang": pa.concat_arrays(lang),
-                                   "phrase": pa.concat_arrays(phrase), "n": np.concatenate(count).astype(np.int64)})
+                        labels = pa.nulls(len(distinct), pa.string())
+                    rows.append((distinct, labels, np.bincount(codes, minlength=len(distinct))))
+            key, label, count = zip(*rows)
+            yield pa.record_batch({"key": np.concatenate(key).view(np.int64), "label": pa.concat_arrays(label),
+                                   "n": np.concatenate(count).astype(np.int64)})
 
-    return docs.mapInArrow(run, "key long, lang string, phrase string, n long").groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return _totals(docs.mapInArrow(lambda batches: _summed(run(batches)), "key long, label string, n long"))
 
 
 def frequent_phrases(docs: DataFrame, key: str, text: str, lang: str, least: int = 100, most_words: int = 5) -> DataFrame:
@@ -180,12 +212,14 @@ def frequent_phrases(docs: DataFrame, key: str, text: str, lang: str, least: int
     proposed = KeySet.of(words.select("key").union(longer.select("key")))
     for used in (sample, words, longer):
         discard(used)
-    enough = (F.col("n") >= least) | (F.col("phrase") == "")
+    enough = (F.col("n") >= least) | F.endswith("label", F.lit("\t"))
     counts = written(_counted(rows, proposed, None, most_words).where(enough))
-    found, missed = counts.where("phrase is not null"), counts.where("phrase is null")
+    found, missed = counts.where("label is not null"), counts.where("label is null")
     if not missed.isEmpty():
         found = found.union(_counted(rows, proposed, KeySet.of(missed), most_words).where(enough))
-    return found.select("lang", "phrase", "n")
+    phrase = F.substring_index("label", "\t", -1)
+    return found.select(F.expr("left(label, length(label) - length(substring_index(label, '\t', -1)) - 1)").alias("lang"),
+                        phrase.alias("phrase"), "n")
 
 
 def _part(first: str, count: str) -> Column:
