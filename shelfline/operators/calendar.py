@@ -46,3 +46,18 @@ def calendar_days(spark: SparkSession, start: str = CALENDAR_START, end: str = C
         F.dayofweek(d).alias("day_of_week"),
         F.date_format(d, "EEEE").alias("day_name"),
     )
+
+
+def iso_calendar(sales: DataFrame, start: str = "2025-01-01", end: str = "2026-12-31") -> DataFrame:
+    """One row per day from ``start`` to ``end``, widened to every dated row of ``sales``.
+
+    ``week`` is the ISO 8601 week number, ``year`` stays the calendar year, and
+    month, quarter and day names are spelled out.
+    """
+    span = sales.agg(F.least(F.min("date"), F.to_date(F.lit(start))).alias("_lo"),
+                     F.greatest(F.max("date"), F.to_date(F.lit(end))).alias("_hi"))
+    d = F.col("date")
+    return span.select(F.explode(F.sequence("_lo", "_hi")).alias("date")).select(
+        yyyymmdd(d).alias("date_id"), d, F.dayofmonth(d).alias("day"), F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"), F.concat(F.lit("Q"), F.quarter(d)).alias("quarter"),
+        F.year(d).alias("year"), F.weekofyear(d).alias("week"), F.date_format(d, "EEEE").alias("day_of_week"))

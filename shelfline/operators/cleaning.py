@@ -9,6 +9,8 @@ file order or on how Spark happened to split the input.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +110,42 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return sales_measures(one)
 
 
+def restated_sales(raw: DataFrame) -> DataFrame:
+    """Sales as last corrected: the latest row of each sale id, beside what was first reported.
+
+    The first row is the one that ``clean_sales`` keeps.  Both are found in one
+    aggregate per id.  ``first_date``, ``first_units`` and ``first_revenue`` come
+    from it; ``corrected`` tells whether any value but ``loaded_at`` has changed
+    since, so exact repeats never count.
+    """
+    require_columns(raw, SALES_COLUMNS, "sales export")
+    typed = coerce_days(coerce_numbers(raw.select(*SALES_COLUMNS), SALES_NUMBERS), ["date"])
+    values = [c for c in SALES_COLUMNS if c not in ("sale_id", "loaded_at")]
+    row = F.struct("loaded_at", *values)
+    both = typed.groupBy("sale_id").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    same = reduce(and_, [F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}")) for c in values])
+    return both.select("sale_id", *[F.col(f"_last.{c}").alias(c) for c in SALES_COLUMNS if c != "sale_id"],
+                       F.col("_first.date").alias("first_date"), F.col("_first.quantity_sold").alias("first_units"),
+                       F.col("_first.sales_amount").alias("first_revenue"), (~same).alias("corrected"))
+
+
+def restatement_by_month(restated: DataFrame) -> DataFrame:
+    """First reported and corrected revenue and units, each in the month of its own date."""
+    entry = lambda day, first, last: F.struct(
+        F.trunc(day, "month").alias("month"), *[c.alias(n) for c, n in zip([*first, *last], (
+            "first_revenue", "first_units", "last_revenue", "last_units", "corrected_sales"))])
+    no_money, no_units = F.lit(0.0), F.lit(0)
+    number = lambda c, zero: F.coalesce(F.col(c), zero)
+    entries = F.array(
+        entry(F.col("first_date"), [number("first_revenue", no_money), number("first_units", no_units)],
+              [no_money, no_units, no_units]),
+        entry(F.col("date"), [no_money, no_units],
+              [number("sales_amount", no_money), number("quantity_sold", no_units), F.col("corrected").cast("int")]))
+    return restated.select(F.inline(entries)).groupBy("month").agg(
+        F.sum("first_revenue").alias("first_revenue"), F.sum("last_revenue").alias("last_revenue"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("first_units", "last_units", "corrected_sales")])
+
+
 def sales_measures(df: DataFrame) -> DataFrame:
     """revenue = sales_amount; gross_sales = quantity_sold x unit_price."""
     return df.withColumns({

@@ -7,6 +7,9 @@ anything is joined, so the fact tables are shuffled once each, already reduced.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -179,6 +182,41 @@ def stock_ledger_shrink(grid: DataFrame, opening: DataFrame | None = None, shrin
     return rows.groupBy(*KEY).applyInPandas(_roll_with_shrink(shrink_rate), LEDGER_SCHEMA)
 
 
+def ledger_changes(stored: DataFrame, moves: DataFrame, shrink_rate: float = 0.002) -> DataFrame:
+    """Ledger rows that change or appear when ``moves`` (see ``daily_movements``) come in after ``stored`` was built.
+
+    Every key is rolled forward from its last closed balance before its first
+    changed day: keys without late movements only through the new days, others
+    from their earliest late one.  Movements before the ledger's first day move
+    that day back; keys then start there with the opening stock they had.
+    ``previous_closing`` is the stored closing stock, NULL for a new row.
+    """
+    day = lambda n: F.lit(n).cast("date")
+    old = stored.agg(F.min("date"), F.max("date")).first()
+    new = moves.agg(F.min("date"), F.max("date")).first()
+    if new[0] is None:
+        return stored.limit(0).withColumn("previous_closing", F.col("closing_stock"))
+    first, last = old
+    low, high = min(first, new[0]), max(last, new[1])
+    changed = moves.groupBy(*KEY).agg(F.min("date").alias("_changed"))
+    # all keys have the same days
+    starts = (stored.filter(F.col("date") == day(last)).select(*KEY).join(changed, KEY, "left")
+              .withColumn("_start", day(low) if low < first else F.least(
+                  "_changed", F.date_add(day(last), 1) if high > last else F.lit(None).cast("date")))
+              .filter(F.col("_start").isNotNull()).select(*KEY, "_start"))
+    kept = stored.join(starts, KEY).filter(F.col("date") >= F.greatest(F.date_sub("_start", 1), day(first)))
+    opening = kept.groupBy(*KEY, "_start").agg(F.min_by(
+        F.when(F.col("date") < F.col("_start"), F.col("closing_stock")).otherwise(F.col("opening_stock")), "date").alias("opening_stock"))
+    days = opening.select(*KEY, "opening_stock", F.explode(F.sequence("_start", day(high))).alias("date"))
+    before = stored.select(*KEY, "date", *[F.col(c).alias(f"_{c}") for c in LEDGER_COLUMNS[3:]])
+    units = lambda c: (F.coalesce(f"_{c}", F.lit(0)) + F.coalesce(c, F.lit(0))).cast("bigint").alias(c)
+    grid = days.join(before, [*KEY, "date"], "left").join(moves.drop("_sale_day"), [*KEY, "date"], "left").select(
+        *KEY, "date", "opening_stock", units("demand_units"), units("received_units"))
+    rolled = grid.groupBy(*KEY).applyInPandas(_roll_with_shrink(shrink_rate), LEDGER_SCHEMA).join(before, [*KEY, "date"], "left")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LEDGER_COLUMNS[3:]])
+    return rolled.filter(~same).select(*LEDGER_COLUMNS, F.col("_closing_stock").alias("previous_closing"))
+
+
 def inventory_summary(ledger: DataFrame, by=()) -> DataFrame:
     """Sums of the ledger measures and stockout_rate = stockout / max(demand, 1)."""
     cols = ["demand_units", "sold_units", "received_units", "closing_stock", "stockout_units", "expired_units",

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators import inventory, quality
 from shelfline.plans import inputs
 from shelfline.session import materialize, output_dir
-from shelfline.sources.sinks import write_and_reload
+from shelfline.sources.sinks import publish, write_and_reload
 from shelfline.sources.tables import Tables
 
 
@@ -70,3 +71,25 @@ def inventory_build(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_summary(derived_ledger(spark, root))
+
+
+def inventory_update(spark: SparkSession, root: str, cutoff: str = "2026-12-01") -> DataFrame:
+    """Bring the ledger closed before the day ``cutoff`` up to date, and return every row that changed.
+
+    The closed ledger comes from sales loaded and deliveries made before that
+    day.  Later arrivals, late sales among them, are rolled in from each key's last
+    closed balance; the updated ledger is published in one step.
+    """
+    t = Tables(spark, root)
+    loaded, day = F.lit(f"{cutoff}T00:00:00Z").cast("timestamp"), F.lit(cutoff).cast("date")
+    sales, shipments = inputs.valid_sales(spark, root), inputs.cleaned_shipments(spark, root)
+    moves = lambda seen, delivered: materialize(inventory.daily_movements(
+        inventory.warehouse_demand(sales.filter(seen), t.store_warehouse_map), inventory.daily_receipts(shipments.filter(delivered))))
+    before = moves(F.col("loaded_at") < loaded, F.col("actual_delivery_date") < day)
+    after = moves(F.col("loaded_at") >= loaded, F.col("actual_delivery_date") >= day)
+    stored = materialize(inventory.stock_ledger_shrink(inventory.grid_with_opening(t.products, t.warehouses, before)))
+    changes = materialize(inventory.ledger_changes(stored, after))
+    key = [*inventory.KEY, "date"]
+    updated = stored.join(changes.select(*key), key, "left_anti").unionByName(changes.drop("previous_closing"))
+    publish({"fact_inventory": updated}, output_dir(spark, root, "ledger_runs"))
+    return changes

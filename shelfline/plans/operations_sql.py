@@ -941,3 +941,22 @@ UNION ALL SELECT 'fact_inventory_aging', (
   WHERE lot_id IS NOT NULL AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
     AND product_id IN (SELECT product_id FROM products) AND warehouse_id IN (SELECT warehouse_id FROM warehouses)
     AND length(lot_id) <= 50)"""
+
+
+# The order, its deliveries and its booked lots, each summed per order before they meet.
+ORDER_RECEIPT_MATCH_SQL = f"""
+WITH o AS (SELECT po_id, greatest(coalesce(ordered_quantity, 0), 0) AS units, unit_cost
+           FROM ({CLEAN_PURCHASE_ORDERS_SQL}) WHERE po_id IS NOT NULL),
+s AS (SELECT po_id, sum(CASE WHEN actual_delivery_date IS NULL THEN 0
+                        ELSE greatest(coalesce(quantity_shipped, 0) - coalesce(damage_units, 0), 0) END) AS units
+      FROM ({CLEAN_SHIPMENTS_SQL}) WHERE po_id IS NOT NULL GROUP BY po_id),
+l AS (SELECT po_id, sum(coalesce(received_units, 0)) AS units FROM ({CLEAN_LOTS_SQL}) WHERE po_id IS NOT NULL GROUP BY po_id),
+m AS (SELECT coalesce(o.po_id, s.po_id, l.po_id) AS po_id, o.po_id IS NOT NULL AS ordered, o.unit_cost,
+             coalesce(o.units, 0) AS a, coalesce(s.units, 0) AS b, coalesce(l.units, 0) AS c
+      FROM o FULL JOIN s ON o.po_id = s.po_id FULL JOIN l ON l.po_id = coalesce(o.po_id, s.po_id))
+SELECT po_id, a::BIGINT, b::BIGINT, c::BIGINT,
+       CASE WHEN NOT ordered THEN 'NO_ORDER' WHEN b = 0 AND c = 0 THEN 'OPEN' WHEN c = 0 THEN 'NOT_BOOKED'
+            WHEN b = 0 THEN 'NOT_DELIVERED' WHEN b <> c THEN 'BOOKED_DIFFERS' WHEN b > a THEN 'OVER'
+            WHEN b < a THEN 'SHORT' ELSE 'MATCHED' END AS finding,
+       least(a, b)::DOUBLE * unit_cost AS payable_value
+FROM m"""

@@ -9,7 +9,7 @@ from shelfline.operators import cleaning, quality, star
 from shelfline.operators.calendar import calendar_days
 from shelfline.plans import inputs
 from shelfline.session import materialize, output_dir
-from shelfline.sources.sinks import write_and_reload
+from shelfline.sources.sinks import publish
 from shelfline.sources.tables import Tables
 
 FACT_ORDER = ("fact_sales", "fact_inventory", "fact_purchase_orders", "fact_shipments", "fact_inventory_aging")
@@ -77,7 +77,8 @@ def star_publish(spark: SparkSession, root: str) -> DataFrame:
 
     Orders are settled before shipments, which must reference a published order.
     An empty dimension, or no sales, inventory or orders to publish, fails the
-    job before any table is replaced.  Every table is overwritten whole.
+    job before anything is written.  All tables change over in one step, so
+    readers never see those of two runs (see ``sinks.publish``).
     """
     dims, facts = _star_inputs(spark, root)
     empty = [name for name, df in dims.items() if df.isEmpty()]
@@ -94,11 +95,10 @@ def star_publish(spark: SparkSession, root: str) -> DataFrame:
     for name in ("fact_sales", "fact_inventory", "fact_purchase_orders"):
         if ready[name].isEmpty():
             raise ValueError(f"refusing to publish: {name} would be empty")
-    base = output_dir(spark, root, "star")
-    published = {name: write_and_reload(df, f"{base}/{name}") for name, df in ready.items()}
-    write_and_reload(quality.union_all(quarantined), f"{base}/quarantine")
+    written = publish(ready | {"quarantine": quality.union_all(quarantined)}, output_dir(spark, root, "star_runs"))
     counts = []
-    for name, df in published.items():
+    for name in ready:
+        df = written[name]
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
                                                                            "row_count"))
     return quality.union_all(counts)

@@ -69,6 +69,12 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return shipments.supplier_scorecard(scored_shipments(spark, root))
 
 
+def order_receipt_match(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase order against its deliveries and the stock lots booked for it."""
+    return shipments.match_receipts(inputs.cleaned_purchase_orders(spark, root), inputs.cleaned_shipments(spark, root),
+                                    inputs.cleaned_lots(spark, root))
+
+
 # ----------------------------------------------------------------------------- purchasing
 
 def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -104,6 +110,24 @@ def reorder_signals(spark: SparkSession, root: str) -> DataFrame:
     return _signals(spark, root, derived_ledger(spark, root))
 
 
+def open_orders_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder signals that count open purchase orders as stock, so that nothing is ordered twice."""
+    t = Tables(spark, root)
+    ledger = derived_ledger(spark, root)
+    snapshots = replenishment.units_on_order(replenishment.review_snapshots(ledger), inputs.repaired_orders(spark, root),
+                                             inputs.cleaned_shipments(spark, root))
+    return replenishment.reorder_signals(snapshots, replenishment.demand_profile(ledger),
+                                         network.warehouse_lead_times(t.suppliers, t.warehouses), t.warehouses)
+
+
+def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of surplus stock to warehouses below their reorder point, with the value moved."""
+    t = Tables(spark, root)
+    gaps = replenishment.stock_gaps(derived_ledger(spark, root), network.warehouse_lead_times(t.suppliers, t.warehouses))
+    return (replenishment.transfers(gaps).join(t.products.select("product_id", "unit_cost"), "product_id", "left")
+            .withColumn("value", F.col("units") * F.col("unit_cost")).drop("unit_cost"))
+
+
 def proposed_orders(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ledger = derived_ledger(spark, root)

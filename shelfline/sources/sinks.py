@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,6 +38,46 @@ def write_and_reload(df: DataFrame, path: str, **kwargs) -> DataFrame:
     return reader.format(fmt).load(path)
 
 
+CURRENT = "CURRENT"  # names the folder of the last complete publication
+
+
+def publish(tables: Mapping[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Replace all ``tables`` below ``base`` at once and return them as written.
+
+    They go to a new folder, and only when all are complete does the pointer
+    file move to it, in one rename.  A stop before that leaves readers with the
+    tables of the run before, so they never see two runs mixed.  Earlier folders
+    stay for readers that are still using them.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    run = f"run-{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.parquet(f"{base}/{run}/{name}")
+    _point(spark, base, run)
+    return {name: spark.read.parquet(f"{base}/{run}/{name}") for name in tables}
+
+
+def published(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The table ``name`` of the last complete publication below ``base``."""
+    run = spark.read.text(f"{base}/{CURRENT}").first()["value"]
+    return spark.read.parquet(f"{base}/{run}/{name}")
+
+
+def _point(spark: SparkSession, base: str, run: str) -> None:
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    draft, target = hadoop.Path(f"{base}/{run}/{CURRENT}"), hadoop.Path(f"{base}/{CURRENT}")
+    out = draft.getFileSystem(conf).create(draft, True)
+    try:
+        out.write(bytearray(run.encode()))
+    finally:
+        out.close()
+    kind = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    files = hadoop.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf)
+    files.rename(draft, target, options)
+
+
 def write_by_month(df: DataFrame, path: str, day: str = "date") -> None:
     """Write partitioned by year and month of ``day`` (NULL days in their own partition)."""
     parts: dict[str, Column] = {"year": F.year(day), "month": F.month(day)}
