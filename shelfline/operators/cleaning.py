@@ -98,16 +98,24 @@ SALES_COLUMNS = ["sale_id", "date", "date_id", "product_id", "store_id", "quanti
                  "discount", "sales_amount", "promotion_flag", "loaded_at"]
 
 
+def typed_sales(raw: DataFrame) -> DataFrame:
+    """The sales export with its declared columns and types; nothing is dropped."""
+    require_columns(raw, SALES_COLUMNS, "sales export")
+    return coerce_days(coerce_numbers(raw.select(*SALES_COLUMNS), SALES_NUMBERS), ["date"])
+
+
+def sale_in_order() -> Column:
+    """A sale's row such that the smallest per id is the one to keep: by ``loaded_at``, then the other columns."""
+    return F.struct("loaded_at", *[c for c in SALES_COLUMNS if c not in ("sale_id", "loaded_at")])
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Cleaned sales: typed, one row per sale_id (earliest ``loaded_at``), plus revenue measures.
 
     Ids and text are kept exactly as given.  Exact repeats collapse and a later
     correction under the same id is dropped.  No row is dropped for bad values.
     """
-    require_columns(raw, SALES_COLUMNS, "sales export")
-    typed = coerce_days(coerce_numbers(raw.select(*SALES_COLUMNS), SALES_NUMBERS), ["date"])
-    one = first_per_key(typed, "sale_id", ["loaded_at"])
-    return sales_measures(one)
+    return sales_measures(first_per_key(typed_sales(raw), "sale_id", ["loaded_at"]))
 
 
 def restated_sales(raw: DataFrame) -> DataFrame:
@@ -118,11 +126,8 @@ def restated_sales(raw: DataFrame) -> DataFrame:
     from it; ``corrected`` tells whether any value but ``loaded_at`` has changed
     since, so exact repeats never count.
     """
-    require_columns(raw, SALES_COLUMNS, "sales export")
-    typed = coerce_days(coerce_numbers(raw.select(*SALES_COLUMNS), SALES_NUMBERS), ["date"])
     values = [c for c in SALES_COLUMNS if c not in ("sale_id", "loaded_at")]
-    row = F.struct("loaded_at", *values)
-    both = typed.groupBy("sale_id").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    both = typed_sales(raw).groupBy("sale_id").agg(F.min(sale_in_order()).alias("_first"), F.max(sale_in_order()).alias("_last"))
     same = reduce(and_, [F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}")) for c in values])
     return both.select("sale_id", *[F.col(f"_last.{c}").alias(c) for c in SALES_COLUMNS if c != "sale_id"],
                        F.col("_first.date").alias("first_date"), F.col("_first.quantity_sold").alias("first_units"),

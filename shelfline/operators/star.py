@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.cleaning import SALES_FACT_SCHEMA
+
 DIMENSION_ID_LENGTH = 30
 LONG_ID_LENGTH = 40
 LEDGER_ID_LENGTH = 50
@@ -24,6 +26,21 @@ STAR_SCHEMAS = {
     "dim_store": "store_id string, store_name string, city string, state string, store_type string, region string",
     "dim_date": "date_id int, date date, day int, month int, month_name string, quarter int, year int, week int, "
                 "day_of_week int, day_name string",
+    "fact_sales": ", ".join(f"{name} {kind}" for name, kind in SALES_FACT_SCHEMA),
+    "fact_inventory": "inventory_id string, date date, date_id int, product_id string, warehouse_id string, "
+                      "opening_stock bigint, demand_units bigint, received_units bigint, sold_units bigint, "
+                      "closing_stock bigint, damaged_units bigint, expired_units bigint, stockout_units bigint, "
+                      "stockout_flag int, stockout_rate double, inventory_value double",
+    "fact_purchase_orders": "po_id string, order_date date, date_id int, supplier_id string, product_id string, "
+                            "warehouse_id string, ordered_quantity bigint, received_quantity bigint, unit_cost double, "
+                            "order_status string, reorder_point double, safety_stock double, lead_time_days int, "
+                            "expected_delivery_date date",
+    "fact_shipments": "shipment_id string, po_id string, supplier_id string, product_id string, warehouse_id string, "
+                      "store_id string, shipment_date date, expected_delivery_date date, actual_delivery_date date, "
+                      "ordered_quantity bigint, quantity_shipped bigint, damage_units bigint, damage_rate double",
+    "fact_inventory_aging": "lot_id string, shipment_id string, po_id string, product_id string, warehouse_id string, "
+                            "receipt_date date, expiry_date date, received_units bigint, remaining_units bigint, "
+                            "unit_cost double, shelf_life_days int, analysis_date date, inventory_value double",
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,23 +49,21 @@ def products_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_increment(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
-    """Append new search-page products to the stored catalog additions; return what is stored.
+    """Append the search-page products that the stored catalog lacks, and return these new entries.
 
     The stored codes are the product master's barcodes plus earlier additions,
-    so a rerun after a stop appends only what is still missing.
+    so a rerun after a stop appends only what is still missing.  ``limit`` keeps
+    the first that many new codes.
     """
     t = Tables(spark, root)
-    store = output_dir(spark, root, "catalog/additions")
+    store = output_dir(spark, root, "catalog/additions_by_run")
     entries = documents.search_page_entries(t.catalog_files)
     stored = t.products.select(F.col("barcode").alias("code"))
     existing = _read_if_present(spark, store)
     if existing is not None:
         stored = stored.unionByName(existing.select("code"))
-        if limit is not None:
-            limit = max(limit - existing.count(), 0)
     fresh = catalog.new_catalog_entries(entries, stored, limit)
-    fresh.write.mode("append").parquet(store)
-    return spark.read.parquet(store)
+    return write_and_reload(fresh, f"{store}/run={uuid.uuid4().hex}")
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -79,9 +79,9 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None  # a first run that was stopped left no file
 
 
-def series_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened series written per series (one folder each) and combined."""
-    obs = documents.series_observations(Tables(spark, root).series_responses)
+def series_ingest(spark: SparkSession, root: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Flattened series, named by ``names`` where it has their id; written per series (one folder each) and combined."""
+    obs = documents.series_observations(Tables(spark, root).series_responses, names=names)
     combined = write_and_reload(obs, output_dir(spark, root, "series/combined"))
     write_table(combined, output_dir(spark, root, "series/by_series"), partition_by=("series_id",))
     return combined

@@ -11,7 +11,8 @@ from shelfline.plans import inputs
 from shelfline.plans.aging_jobs import aged_lots
 from shelfline.plans.inventory_jobs import derived_ledger, stock_grid, warehouse_demand
 from shelfline.plans.supply_jobs import scored_shipments
-from shelfline.session import materialize
+from shelfline.session import materialize, output_dir
+from shelfline.sources.sinks import write_and_reload
 from shelfline.sources.tables import Tables
 
 
@@ -50,7 +51,18 @@ def lost_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
-    return dashboards.sales_distinct_approx(inputs.cleaned_sales(spark, root))
+    """Approximate distinct stores, products and sales per month, merged from daily sketches that are written."""
+    days = dashboards.daily_sketches(inputs.cleaned_sales(spark, root), {
+        "stores": F.col("store_id"), "products": F.col("product_id"), "sales": F.col("sale_id")})
+    return dashboards.monthly_distinct(write_and_reload(days, output_dir(spark, root, "derived/daily_sale_sketches")))
+
+
+def distribution_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Stores, products and listings (a product in a store) that sold in the 28 days up to each day with sales."""
+    sold = inputs.valid_sales(spark, root).dropna(subset=["product_id", "store_id"])
+    listing = F.to_json(F.struct("store_id", "product_id"))  # no two pairs have the same text
+    days = dashboards.daily_sketches(sold, {"stores": F.col("store_id"), "products": F.col("product_id"), "listings": listing})
+    return dashboards.trailing_distinct(write_and_reload(days, output_dir(spark, root, "derived/daily_reach_sketches")))
 
 
 def sales_amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -69,6 +69,11 @@ def inventory_build(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def stored_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger that the last ``inventory_build`` wrote."""
+    return spark.read.parquet(output_dir(spark, root, "derived/fact_inventory"))
+
+
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_summary(derived_ledger(spark, root))
 

@@ -2,55 +2,58 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import cleaning, quality
-from shelfline.plans import inputs
 from shelfline.session import output_dir
-from shelfline.sources.sinks import write_and_reload
-from shelfline.sources.tables import Tables
+from shelfline.sources.sinks import publish
+from shelfline.sources.tables import FACT_TABLES, read_fact
+
+log = logging.getLogger(__name__)
 
 
 def etl_run(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the five raw facts, run the quality suite on the cleaned tables (before derived
-    columns), add derived measures and write the processed tables and the report.
+    """Clean the five raw facts, write the processed tables with derived measures, and report on their quality.
 
-    A FAIL in the report never stops the run; every output is overwritten whole.
+    The inputs must have their declared types (see ``read_fact``).  The quality
+    suite reads the tables just written, so nothing is cleaned twice, and sees
+    them without their derived columns.  A FAIL in the report never stops the run.
+    All outputs change over in one step.
     """
-    t = Tables(spark, root)
-    sales = inputs.cleaned_sales(spark, root)
-    inventory = inputs.cleaned_stock_levels(spark, root)
-    orders = inputs.cleaned_purchase_orders(spark, root)
-    shipments = inputs.cleaned_shipments(spark, root)
-    lots = inputs.cleaned_lots(spark, root)
-    report = quality.quality_report(sales.drop("revenue", "gross_sales"), inventory, orders,
-                                    shipments.drop("damage_rate"), lots.drop("inventory_value"))
-    write_and_reload(report, output_dir(spark, root, "processed/quality_report"))
-    outputs = [
-        ("fact_sales", t.store_sales, sales),
-        ("fact_inventory", t.stock_levels, cleaning.stock_measures(inventory)),
-        ("fact_purchase_orders", t.purchase_orders, orders),
-        ("fact_shipments", t.shipments, shipments),
-        ("fact_inventory_aging", t.inventory_lots, lots),
-    ]
-    rows = []
-    for name, raw, cleaned in outputs:
-        written = write_and_reload(cleaned, output_dir(spark, root, f"processed/{name}"))
-        rows.append(raw.agg(F.count(F.lit(1)).alias("rows_in"))
-                    .crossJoin(written.agg(F.count(F.lit(1)).alias("rows_out")))
-                    .select(F.lit(name).alias("table_name"), "rows_in", "rows_out"))
-    return quality.union_all(rows)
+    raw = {name: read_fact(spark, root, name) for name in FACT_TABLES}
+    cleaned = {
+        "fact_sales": ("store_sales", cleaning.clean_sales, ["revenue", "gross_sales"]),
+        "fact_inventory": ("stock_levels", lambda df: cleaning.stock_measures(cleaning.clean_stock_levels(df)),
+                           ["stockout_rate", "inventory_value"]),
+        "fact_purchase_orders": ("purchase_orders", cleaning.clean_purchase_orders, []),
+        "fact_shipments": ("shipments", cleaning.clean_shipments, ["damage_rate"]),
+        "fact_inventory_aging": ("inventory_lots", cleaning.clean_lots, ["inventory_value"]),
+    }
+    written = publish({name: clean(raw[source]) for name, (source, clean, _) in cleaned.items()},
+                      output_dir(spark, root, "processed_runs"),
+                      lambda tables: {"quality_report": quality.quality_report(
+                          *[tables[name].drop(*derived) for name, (_, _, derived) in cleaned.items()])})
+    count = lambda df, name: df.agg(F.count(F.lit(1)).alias(name))
+    return quality.union_all([
+        count(raw[source], "rows_in").crossJoin(count(written[name], "rows_out"))
+        .select(F.lit(name).alias("table_name"), "rows_in", "rows_out") for name, (source, _, _) in cleaned.items()])
 
 
 def refresh_stages():
-    """The scheduled stages in dependency order, each a (spark, root) job."""
+    """The scheduled stages in dependency order, each a (spark, root) job.
+
+    The stock job builds the ledger; the stages after it read the table it wrote.
+    """
     from shelfline.plans import aging_jobs, catalog_jobs, inventory_jobs, star_jobs, supply_jobs
 
+    on_ledger = lambda job: lambda spark, root: job(spark, root, inventory_jobs.stored_ledger(spark, root))
     return [("etl_run", etl_run), ("catalog_build", catalog_jobs.catalog_build),
             ("series_ingest", catalog_jobs.series_ingest), ("inventory_build", inventory_jobs.inventory_build),
-            ("shipment_scoring", supply_jobs.shipment_scoring), ("aging_build", aging_jobs.aging_build),
-            ("replenishment_plan", supply_jobs.replenishment_plan), ("star_publish", star_jobs.star_publish)]
+            ("shipment_scoring", supply_jobs.shipment_scoring), ("aging_build", on_ledger(aging_jobs.aging_build)),
+            ("replenishment_plan", on_ledger(supply_jobs.replenishment_plan)), ("star_publish", star_jobs.star_publish)]
 
 
 def daily_refresh(spark: SparkSession, root: str, stages=None) -> DataFrame:
@@ -69,6 +72,7 @@ def daily_refresh(spark: SparkSession, root: str, stages=None) -> DataFrame:
         try:
             results.append((name, "OK", job(spark, root).count()))
         except Exception:
+            log.exception("stage %s failed", name)
             failed = True
             results.append((name, "FAILED", None))
     return spark.createDataFrame(results, "stage string, status string, rows bigint")

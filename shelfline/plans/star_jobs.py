@@ -85,7 +85,7 @@ def star_publish(spark: SparkSession, root: str) -> DataFrame:
     if empty:
         raise ValueError(f"refusing to publish: empty dimension(s) {', '.join(empty)}")
     dims = {name: star.conform_to(df, star.STAR_SCHEMAS[name]) for name, df in dims.items()}
-    facts = {name: materialize(df) for name, df in facts.items()}
+    facts = {name: materialize(star.conform_to(df, star.STAR_SCHEMAS[name])) for name, df in facts.items()}
     ready, quarantined = dict(dims), []
     for names in (("fact_sales", "fact_inventory", "fact_purchase_orders"), ("fact_shipments", "fact_inventory_aging")):
         rules = _rules(dims, facts, ready.get("fact_purchase_orders", facts["fact_purchase_orders"]))

@@ -30,8 +30,9 @@ def sourcing_shares(spark: SparkSession, root: str) -> DataFrame:
     return network.sourcing_shares(t.suppliers, t.warehouses)
 
 
-def supplier_terms(spark: SparkSession, root: str) -> DataFrame:
-    return network.supplier_terms(Tables(spark, root).suppliers)
+def supplier_terms(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Planning terms per supplier; ``strict`` fails on an unknown performance tier."""
+    return network.supplier_terms(Tables(spark, root).suppliers, strict)
 
 
 # ----------------------------------------------------------------------------- shipments
@@ -128,9 +129,9 @@ def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("value", F.col("units") * F.col("unit_cost")).drop("unit_cost"))
 
 
-def proposed_orders(spark: SparkSession, root: str) -> DataFrame:
+def proposed_orders(spark: SparkSession, root: str, ledger: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, root)
-    ledger = derived_ledger(spark, root)
+    ledger = ledger if ledger is not None else derived_ledger(spark, root)
     preferred = network.sourcing_shares(t.suppliers, t.warehouses).filter("preferred")
     as_of = ledger.agg(F.max("date").alias("as_of"))
     plan = replenishment.purchase_plan(_signals(spark, root, ledger), t.products, preferred, as_of)
@@ -141,9 +142,9 @@ def proposed_orders(spark: SparkSession, root: str) -> DataFrame:
                            "reorder_point", "safety_stock")
 
 
-def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+def replenishment_plan(spark: SparkSession, root: str, ledger: DataFrame | None = None) -> DataFrame:
     """The proposed purchase plan, written, with its purchase summary as a side output."""
-    written = write_and_reload(proposed_orders(spark, root), output_dir(spark, root, "derived/purchase_plan"))
+    written = write_and_reload(proposed_orders(spark, root, ledger), output_dir(spark, root, "derived/purchase_plan"))
     summary = replenishment.purchase_summary(written.withColumn("received_quantity", F.lit(None).cast("bigint")))
     write_and_reload(summary, output_dir(spark, root, "derived/purchase_plan_summary"))
     return written

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,20 +41,30 @@ def write_and_reload(df: DataFrame, path: str, **kwargs) -> DataFrame:
 CURRENT = "CURRENT"  # names the folder of the last complete publication
 
 
-def publish(tables: Mapping[str, DataFrame], base: str) -> dict[str, DataFrame]:
+def publish(tables: Mapping[str, DataFrame], base: str,
+            derive: Callable[[dict[str, DataFrame]], Mapping[str, DataFrame]] | None = None) -> dict[str, DataFrame]:
     """Replace all ``tables`` below ``base`` at once and return them as written.
 
     They go to a new folder, and only when all are complete does the pointer
     file move to it, in one rename.  A stop before that leaves readers with the
     tables of the run before, so they never see two runs mixed.  Earlier folders
-    stay for readers that are still using them.
+    stay for readers that are still using them.  ``derive`` makes further tables
+    of the same publication from those just written.
     """
     spark = next(iter(tables.values())).sparkSession
     run = f"run-{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.parquet(f"{base}/{run}/{name}")
+    written: dict[str, DataFrame] = {}
+
+    def write(some: Mapping[str, DataFrame]) -> None:
+        for name, df in some.items():
+            df.write.parquet(f"{base}/{run}/{name}")
+            written[name] = spark.read.parquet(f"{base}/{run}/{name}")
+
+    write(tables)
+    if derive is not None:
+        write(derive(dict(written)))
     _point(spark, base, run)
-    return {name: spark.read.parquet(f"{base}/{run}/{name}") for name in tables}
+    return written
 
 
 def published(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Failures leave earlier results alone, and empty or oddly laid out inputs give defined results."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators import cleaning, quality
 from shelfline.operators.demand import forecast_accuracy
-from shelfline.plans import inventory_jobs, stream_jobs
+from shelfline.plans import inventory_jobs, pipelines, quality_jobs, star_jobs, stream_jobs, supply_jobs
 from shelfline.session import output_dir
-from shelfline.sources import documents
+from shelfline.sources import documents, tables
 from shelfline.streaming import sales_feed
 
 SALES = ("sale_id string, date string, product_id string, store_id string, date_id int, quantity_sold int, "
@@ -63,7 +64,7 @@ def test_a_failed_audit_leaves_the_published_ledger(spark, tmp_path, monkeypatch
 def test_stream_resumes_after_a_first_write_without_files_and_reads_folders(spark, tmp_path):
     rows = [_sale(str(k), "2025-01-01", "2025-01-01T10:00") for k in range(4)]
     spark.createDataFrame(rows, SALES).repartition(2).write.parquet(str(tmp_path / "store_sales.parquet"))
-    target = output_dir(spark, str(tmp_path), "stream/ingest") + "/fact_sales"
+    target = output_dir(spark, str(tmp_path), "stream/first_arrivals") + "/fact_sales"
     path = spark._jvm.org.apache.hadoop.fs.Path(target + "/_temporary/0")
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
     assert stream_jobs.sales_stream_ingest(spark, str(tmp_path)).count() == 4
@@ -87,3 +88,52 @@ def test_forecast_of_a_steady_demand_is_exact(spark):
                                  "product_id string, warehouse_id string, date date, demand_units int")
     row = forecast_accuracy(rows).first()
     assert (row.actual_units, round(row.forecast_units, 6), round(row.mae, 6), row.plain_mae) == (84, 84.0, 0.0, 0.0)
+
+
+def test_exports_must_have_their_declared_types(spark, tmp_path, data_dir):
+    spark.read.parquet(f"{data_dir}/sf0.001/store_sales.parquet").withColumn("unit_price", F.lit("free")).drop("store_id").write.parquet(
+        str(tmp_path / "store_sales.parquet"))
+    with pytest.raises(ValueError, match="store_id is missing, not string; unit_price is string, not double"):
+        tables.read_fact(spark, str(tmp_path), "store_sales")
+
+
+def test_strict_modes_stop_on_bad_rows(spark, data_dir):
+    root = f"{data_dir}/odd"
+    with pytest.raises(ValueError, match="unknown performance tier"):
+        supply_jobs.supplier_terms(spark, root, strict=True)
+    with pytest.raises(ValueError, match="shipment audit failed"):
+        quality_jobs.shipment_audit(spark, root, strict=True)
+
+
+def test_series_get_their_names_and_no_nan(spark):
+    body = '{"observations": [{"date": "2024-01-01", "value": "NaN"}, {"date": "2024-02-01", "value": "1.5"}]}'
+    responses = spark.createDataFrame([("GDP", body), ("CPI", body)], "series_id string, body string")
+    rows = documents.series_observations(responses, {"GDP": "Output"}).collect()
+    assert sorted((r.series_name, str(r.date), r.value) for r in rows if r.value is not None) == [
+        ("CPI", "2024-02-01", 1.5), ("Output", "2024-02-01", 1.5)]
+    assert sum(r.value is None for r in rows) == 2
+
+
+def test_star_is_not_published_without_sales_or_suppliers(spark, data_dir, tmp_path):
+    for empty in ("store_sales", "suppliers"):
+        root = tmp_path / empty
+        root.mkdir()
+        for path in Path(data_dir, "sf0.001").glob("*.parquet"):
+            (root / path.name).symlink_to(path)
+        (root / f"{empty}.parquet").unlink()
+        spark.read.parquet(f"{data_dir}/sf0.001/{empty}.parquet").limit(0).write.parquet(str(root / f"{empty}.parquet"))
+        with pytest.raises(ValueError, match="refusing to publish"):
+            star_jobs.star_publish(spark, str(root))
+
+
+def test_refresh_builds_the_ledger_once_and_stops_at_a_failure(spark, data_dir, monkeypatch):
+    built = []
+    build = inventory_jobs.stock_ledger_shrink
+    monkeypatch.setattr(inventory_jobs, "stock_ledger_shrink", lambda spark, root: built.append(root) or build(spark, root))
+    wanted = [s for s in pipelines.refresh_stages() if s[0] in ("inventory_build", "aging_build", "replenishment_plan")]
+
+    def broken(spark, root):
+        raise RuntimeError("stopped for the test")
+
+    rows = pipelines.daily_refresh(spark, f"{data_dir}/sf0.001", [*wanted, ("broken", broken), wanted[0]]).collect()
+    assert [r.status for r in rows] == ["OK", "OK", "OK", "FAILED", "SKIPPED"] and len(built) == 1

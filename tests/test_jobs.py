@@ -1,5 +1,6 @@
 """Job-level laws: restart safety, round trips, rerun idempotence and approximation bounds."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def test_stream_ingest_survives_a_restart(spark, data_dir, tmp_path):
     for _ in range(2):
         sales_feed.ingest_sales_stream(spark, sales_feed.read_feed(spark, feed, max_files_per_trigger=1),
                                        target, progress).awaitTermination()
-    got = spark.read.parquet(target)
+    got = spark.read.parquet(target).drop("batch")
     want = cleaning.clean_sales(Tables(spark, root).store_sales).select(*got.columns)
     assert got.count() == got.select("sale_id").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -86,12 +87,17 @@ def test_processed_table_round_trip_and_month_filter(spark, data_dir):
     assert june == want.filter((F.year("date") == 2025) & (F.month("date") == 6)).count()
 
 
-def test_catalog_increment_is_rerunnable(spark, data_dir):
+def test_catalog_increment_is_rerunnable(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
-    first = catalog_jobs.catalog_increment(spark, root).collect()
-    again = catalog_jobs.catalog_increment(spark, root).collect()
-    assert sorted(first) == sorted(again)
-    codes = [r.code for r in again]
+    before = spark.conf.get("spark.shelfline.output.dir")
+    spark.conf.set("spark.shelfline.output.dir", str(tmp_path))
+    try:
+        some = catalog_jobs.catalog_increment(spark, root, limit=3).collect()
+        rest = catalog_jobs.catalog_increment(spark, root).collect()
+        assert len(some) == 3 and rest and catalog_jobs.catalog_increment(spark, root).count() == 0
+    finally:
+        spark.conf.set("spark.shelfline.output.dir", before)
+    codes = [r.code for r in some + rest]
     assert len(codes) == len(set(codes))
     stored = {r.barcode for r in Tables(spark, root).products.collect()}
     assert not stored & set(codes)
@@ -137,6 +143,15 @@ def test_approximate_aggregates_within_bounds(spark, data_dir):
     for e in exact:
         for c in ("stores", "products", "sales"):
             assert abs(approx[e.month][c] - e[c]) <= 0.05 * e[c]
+    reach = {r.date: r for r in dashboard_jobs.distribution_reach_approx(spark, root).collect()}
+    sold = {}
+    for r in inputs.valid_sales(spark, root).dropna(subset=["date", "product_id", "store_id"]).collect():
+        sold.setdefault(r.date, set()).add((r.store_id, r.product_id))
+    assert reach.keys() == sold.keys()
+    for day in sorted(sold)[::50]:
+        pairs = set().union(*(sold.get(day - dt.timedelta(days=k), set()) for k in range(28)))
+        for got, want in zip(reach[day][1:], ({s for s, _ in pairs}, {p for _, p in pairs}, pairs)):
+            assert abs(got - len(want)) <= max(1, 0.05 * len(want))
     q = dashboard_jobs.sales_amount_quantiles_approx(spark, root).collect()
     pub = inputs.published_sales(spark, root).join(Tables(spark, root).products.select("product_id", "category"),
                                                   "product_id")
