@@ -65,17 +65,18 @@ class LineRuns:
 
 
 def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                      min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
+                      min_chars: int = 40, min_docs: int = 5, batches: int = 4, counts: bool = True) -> DataFrame:
     """Drop lines that at least ``min_docs`` documents share, except in the largest id that holds them.
 
-    ``docs`` comes back with ``text`` rebuilt from the lines that stay, plus
-    ``n_lines`` (before dropping) and ``n_dropped``.  Lines are equal when their
+    ``docs`` comes back with ``text`` rebuilt from the lines that stay, plus, with
+    ``counts``, ``n_lines`` (before dropping) and ``n_dropped``, which replace
+    columns of these names.  Other columns stay as they are.  Lines are equal when their
     ``line_key`` is; keys under ``min_chars`` code points never count.  A null
     text is one empty line and stays null.  Rows that repeat an id count as one
     document and lose the same lines; a null id is older than any other.  An
     empty table gives an empty one.
     """
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    columns = [c for c in docs.columns if not counts or c not in ("n_lines", "n_dropped")]
     found = (docs.select(F.col(key).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line"))
              .where(F.length(F.btrim("line", F.lit(BLANKS))) >= min_chars)  # as long as the key, and cheaper
              .select("id", "pos", F.xxhash64(line_key(F.col("line"))).alias("h1"),
@@ -90,20 +91,22 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = materialize(runs.lines().where(F.col("n_docs") >= min_docs).select(*HASH, "keeper"))
     dropped = (held.join(shared, HASH).where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("id").alias("_id")).agg(F.flatten(F.collect_list("places")).alias("_places")))
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+    lines = F.split(F.coalesce(F.col("body"), F.lit("")), "\n")
     kept = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_places")),
         lambda i: F.get(F.col("_lines"), i))
-    joined = (docs.select(*[F.col(f"`{c}`") for c in columns])
-              .join(dropped, F.col(key).eqNullSafe(F.col("_id")), "left")
+    # apart from the text, a row travels in one struct, so that no name can clash with those used here
+    row = F.struct(F.col(key).alias("key"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns) if c != text])
+    joined = (docs.select(row.alias("row"), F.col(text).alias("body"))
+              .join(dropped, F.col("row.key").eqNullSafe(F.col("_id")), "left")
               .withColumn("_lines", F.when(F.col("_places").isNotNull(), lines))
               .withColumn("_kept", kept))
     n_lines = F.size(lines).cast("long")
+    n_dropped = F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).cast("long")
     return joined.select(
-        *[F.coalesce(F.array_join("_kept", "\n"), F.col(text)).alias(text) if c == text else F.col(f"`{c}`")
-          for c in columns],
-        n_lines.alias("n_lines"),
-        F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).cast("long").alias("n_dropped"))
+        *[F.coalesce(F.array_join("_kept", "\n"), F.col("body")).alias(text) if c == text else F.col("row")[f"c{k}"].alias(c)
+          for k, c in enumerate(columns)],
+        *([n_lines.alias("n_lines"), n_dropped.alias("n_dropped")] if counts else []))
 
 
 def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:

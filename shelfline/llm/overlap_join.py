@@ -203,8 +203,8 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without those that are linked to a document of smaller id; rows without an id stay."""
     linked = link_similar(docs, key, text, width, percent)
-    gone = linked.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    gone = linked.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    return docs.join(gone, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_overlap_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -194,10 +194,14 @@ def assess_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns unchanged."""
-    counted = written(text_counts(docs, text))
+    """The rows of ``docs`` that pass, with their columns unchanged, whatever these are called."""
+    others = [c for c in docs.columns if c != text]
+    # apart from the text, a row travels in one struct, so that no name can clash with those used here
+    row = F.struct(F.lit(None).cast("int").alias("none"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(others)])
+    counted = written(text_counts(docs.select(row.alias("row"), F.col(text).alias("text")), "text"))
     model = fit_votes(counted.select(rule_votes(F.col("_counts")).alias("_votes")))
-    return judge(counted, model).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    back = {c: F.col("row")[f"c{k}"] for k, c in enumerate(others)} | {text: F.col("text")}
+    return judge(counted, model).where("kept").select(*[back[c].alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.session import materialize, shared_dir
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_listeners: list[list[DataFrame]] = []
 
 
 def written(df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -26,9 +29,22 @@ def written(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
+    for listener in _listeners:
+        listener.append(table)
     return table
 
 
+@contextmanager
+def collected() -> Iterator[list[DataFrame]]:
+    """List the tables that ``written`` makes meanwhile, so that they can be discarded once they have served."""
+    made: list[DataFrame] = []
+    _listeners.append(made)
+    try:
+        yield made
+    finally:
+        _listeners[:] = [x for x in _listeners if x is not made]
+
+
 def discard(table: DataFrame) -> None:
     """Delete the folder of a table that ``written`` returned and that nothing reads any more."""
     path = _folders.pop(table, None)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.hashing import Texts, slices
+from shelfline.session import materialize
 
 SIZES = (4, 5, 6)
 BUCKETS = 1 << 20
@@ -87,16 +88,33 @@ def _strength(toxic, others, n_toxic, n_others):
     return F.abs(p - q) / F.sqrt(both * (1 - both) * (1 / F.lit(n_toxic) + 1 / F.lit(n_others)) + 1e-12)
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000, features: int = 600) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1), on at most ``max_rows`` rows chosen by a hash of the text.
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                    max_rows: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``max_rows`` labelled documents: distinct texts, half of them for each label.
+
+    Texts are chosen by their hash, so that many copies of one count once and
+    only the chosen ones are moved.
+    """
+    digest = F.xxhash64(text).alias("digest")
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
+    texts = (docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), digest).join(known, "id")
+             .groupBy("toxic", "digest").agg(F.min("id").alias("id")))
+    one, other = (texts.where(F.col("toxic") == y).orderBy("digest").limit(max_rows // 2) for y in (0, 1))
+    chosen = materialize(one.union(other))
+    rows = docs.select(F.col(key).alias("id"), digest, F.col(text).alias("text"))
+    return rows.join(F.broadcast(chosen), ["id", "digest"]).select("text", "toxic")  # at most max_rows short rows
+
+
+def fit_toxicity(labelled: DataFrame, features: int = 600) -> ToxicityModel:
+    """Learn from ``text`` and ``toxic`` (0 or 1) of a sample of bounded size (see ``labelled_sample``).
 
     The n-grams whose presence tells toxic texts from others most clearly are
     the features.  Each is scaled by its naive Bayes log-count ratio before the
     logistic regression.  Rows without a text or label are left out; without
-    both labels the model answers with their share.
+    both labels, as in an empty table, the model answers with their share.
     """
     known = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("text")).limit(max_rows).repartition(
+    sample = known.repartition(
         max(2, int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)).persist()
     try:
         sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -191,6 +209,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    model = fit_toxicity(labelled_sample(docs, labels.where(~held_out)))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= FLAG_AT).cast("int").alias("predicted"))
