@@ -21,6 +21,7 @@ from shelfline.session import materialize
 
 CELLS = 1 << 20
 BLOCK = 1 << 14
+BESIDE = 1024  # sets in a block of a list
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,17 +117,90 @@ def alike_pairs(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
     return _beside(pairs, held, "held").where(alike("held_a", "held_b")).select("a", "b")
 
 
-def connected(lists: DataFrame, check: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def byte_counts(held: pa.Array) -> np.ndarray:
+    """One row per set of hashes (``held``, 8 bytes each): how many end in each byte value, 255 for more."""
+    held = held.cast(pa.large_binary())
+    ends = np.frombuffer(held.buffers()[1], np.int64)[held.offset:held.offset + len(held) + 1]
+    last = np.frombuffer(held.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]:8]
+    row = np.repeat(np.arange(len(held)), np.diff(ends) // 8)
+    return np.minimum(np.bincount(row * 256 + last, minlength=256 * len(held)), 255).astype(np.uint8).reshape(-1, 256)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The sorted rows of ``batches`` in tables that part no group of equal ``keys``, and where the groups begin and end."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*rest, batch])
+        columns = [table.column(k).to_numpy() for k in keys]
+        cuts = np.r_[0, np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1]
+        if len(cuts) > 1:
+            yield table.slice(0, cuts[-1]), cuts
+        rest = table.slice(cuts[-1]).to_batches()
+    if rest:
+        table = pa.Table.from_batches(rest)
+        yield table, np.array([0, len(table)])
+
+
+def meeting_pairs(placed: DataFrame, marks: DataFrame, counts: Callable[[pa.Array], np.ndarray], percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets in one list and different components (``root``) that may be alike enough.
+
+    A list is dealt into blocks, and a task compares two blocks at a time by
+    their sets' ``counts``, so neither a long list nor its pairs ever stand in one
+    place: only pairs that pass leave the task.
+    """
+    parts = F.ceil(F.col("size") / BESIDE).cast("int")
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
+    dealt = placed.join(marks, "id").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        "shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        "own", "id", "n", "place", "root", "marks")
+    keys = ["shingle", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in _whole_groups(batches, keys):
+            own, low, high, n, place, root, ids = (
+                table.column(k).to_numpy() for k in ("own", "low", "high", "n", "place", "root", "id"))
+            rest = n - place  # what comes before the first common shingle is in one set only
+            held = counts(table.column("marks").combine_chunks())
+            full = held.max(axis=1) == 255
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                x = start + np.flatnonzero(own[start:stop] == low[start])
+                y = start + np.flatnonzero(own[start:stop] == high[start])
+                most = np.minimum(rest[x][:, None], rest[y])
+                fits = (100 * most >= percent * (n[x][:, None] + n[y] - most)) & (root[x][:, None] != root[y])
+                if low[start] == high[start]:
+                    fits &= ids[x][:, None] < ids[y]
+                left, right = np.nonzero(fits)
+                for at in range(0, len(left), 4096):
+                    i, j = x[left[at:at + 4096]], y[right[at:at + 4096]]
+                    common = np.minimum(held[i], held[j]).sum(axis=1, dtype=np.uint16).astype(np.int64)
+                    passed = full[i] | full[j] | (100 * common >= percent * (n[i] + n[j] - common))
+                    a, b = ids[i[passed]], ids[j[passed]]
+                    if len(a):
+                        yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+
+
+def connected(lists: DataFrame, marks: DataFrame, counts: Callable[[pa.Array], np.ndarray],
+              check: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components (``id``, ``component``) of sets that share an entry of ``lists`` and that ``check`` finds alike.
 
-    ``lists`` has ``shingle``, ``id`` and the set's size ``n``.  A set is first
-    compared with one other only, that of the lists' smallest ids which it meets
-    in most lists; this connects groups of copies without pairing them up.  Pairs
-    are then formed only between sets that are still in different components.
+    ``lists`` has ``shingle``, ``id``, the set's size ``n`` and ``place``, the
+    number of the set's shingles that come before this one in the common order.
+    ``marks`` has the ``id`` and ``marks`` of every set, of which ``counts`` makes
+    the counts of its hashes by last byte.
+
+    A set is first compared with one other only: of the sets that lead its lists,
+    the one it meets most often.  The set with the fewest rarer shingles leads, as
+    in a group of edited copies the least edited one does; this connects such
+    groups without pairing them up.  Sets that are still in different components
+    are then compared within their lists.
     """
-    heads = lists.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("first"), F.max("id").alias("last")).select(
-        "shingle", F.col("first.id").alias("head"), F.col("first.n").alias("head_n"), "last").where("head < last")
-    merged = written(lists.join(heads.drop("last"), "shingle"))
+    heads = lists.groupBy("shingle").agg(
+        F.min(F.struct("place", "id", "n")).alias("first"), F.min("id").alias("low"), F.max("id").alias("high")).where(
+        "low < high").select("shingle", F.col("first.id").alias("head"), F.col("first.n").alias("head_n"))
+    merged = written(lists.join(heads, "shingle"))
     alike_in_size = 100 * F.least("n", "head_n") >= percent * F.greatest("n", "head_n")
     shared = merged.where((F.col("id") != F.col("head")) & alike_in_size).groupBy("id", "head").count()
     stars = shared.groupBy(F.col("id").alias("b")).agg(
@@ -134,13 +208,10 @@ def connected(lists: DataFrame, check: Callable[[DataFrame], DataFrame], percent
     links = written(check(materialize(stars)))
     roots = components(links)
     placed = merged.join(roots, "id", "left").select(
-        "shingle", "id", "n", "head", F.coalesce("component", "id").alias("root"))
-    mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = materialize(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
-    other = placed.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    fits = (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (F.col("root") != F.col("other_root"))
-    left = materialize(placed.join(other, "shingle").where(
-        (F.col("id") < F.col("b")) & fits).select(F.col("id").alias("a"), "b").distinct())
+        "shingle", "id", "n", "place", F.coalesce("component", "id").alias("root"))
+    mixed = placed.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high")
+    left = materialize(meeting_pairs(placed.join(mixed.select("shingle", "size"), "shingle"), marks, counts, percent))
     if not left.limit(1).count():
         return roots
     late = materialize(check(left))
@@ -185,14 +256,19 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     first = written(sets.where("n > 0 and id is not null").groupBy(*same).agg(
         F.min("id").alias("first"), F.min_by(F.struct("rare", "bins"), "id").alias("held")).select(
         *same, "first", "held.rare", "held.bins"))
-    lists = first.select(F.explode("rare").alias("shingle"), F.col("first").alias("id"), "n")
+    lists = first.select(F.posexplode("rare").alias("place", "shingle"), F.col("first").alias("id"), "n")
+    marks = first.select(F.col("first").alias("id"), F.col("bins").alias("marks"))
 
     def check(pairs: DataFrame) -> DataFrame:
         near = materialize(possible_pairs(pairs, first.select(F.col("first").alias("id"), "bins"), percent))
         wanted = materialize(near.select(F.col("a").alias("id")).union(near.select("b")).distinct())
         return alike_pairs(near, sets_of(rows, wanted, width), percent)
 
-    roots = connected(lists, check, percent)
+    def counts(bins: pa.Array) -> np.ndarray:
+        full = b"\xff" * 256  # counts that did not fit
+        return np.frombuffer(b"".join(x or full for x in bins.to_pylist()), np.uint8).reshape(-1, 256)
+
+    roots = connected(lists, marks, counts, check, percent)
     classes = first.join(roots, F.col("first") == F.col("id"), "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
     return sets.join(classes, same, "left").select(

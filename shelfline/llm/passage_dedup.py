@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.hashing import Texts, mixed
-from shelfline.llm.overlap_join import alike_pairs, connected
+from shelfline.llm.overlap_join import alike_pairs, byte_counts, connected
 from shelfline.llm.repeated_text import SharedSeeds, _parts, blocks_of, shared_seeds
 from shelfline.llm.tables import written
 
@@ -148,8 +148,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     passages = written(by_block.cogroup(seeds.groupBy("block")).applyInArrow(select, PASSAGES))
     texts = written(passages.groupBy(F.col("name").alias("id")).agg(
         F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("held").alias("held")))
-    lists = texts.select(F.explode("keys").alias("shingle"), "id", "n")
-    roots = connected(lists, lambda pairs: alike_pairs(pairs, texts.select("id", "held"), percent), percent)
+    lists = texts.select(F.explode("keys").alias("shingle"), "id", "n", F.lit(0).alias("place"))
+    held = texts.select("id", "held")
+    roots = connected(lists, held.withColumnRenamed("held", "marks"), byte_counts,
+                      lambda pairs: alike_pairs(pairs, held, percent), percent)
     classed = passages.join(roots.withColumnRenamed("id", "name"), "name", "left").select(
         "id", "start", "stop", "words", F.coalesce("component", "name").alias("class"))
     spread = classed.groupBy("class").agg(F.min("id").alias("class_id"), F.max("id").alias("last")).where("class_id < last")

@@ -113,6 +113,30 @@ def test_overlap_groups(docs, nothing, texts, width, percent):
     assert overlap_join.link_similar(nothing).count() == 0
 
 
+def test_edited_copies_in_many_blocks(spark, monkeypatch):
+    """Copies with few to many edits share their lists, which are compared a few sets at a time."""
+    monkeypatch.setattr(overlap_join, "BESIDE", 4)
+    rng = random.Random(9)
+    base = _prose(rng, 100).split()
+    texts = []
+    for k in range(60):
+        words = list(base)
+        for at in rng.sample(range(100), k % 5):
+            words[at] = f"edit{rng.randrange(40)}"
+        texts.append(words)
+    sets = [{tuple(w[i:i + 3]) for i in range(98)} for w in texts]
+    root = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < 60
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    got = overlap_join.link_similar(docs, width=3, percent=90)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
+
+
 def test_components_of_a_chain(spark):
     order = random.Random(1).sample(range(100), 100)
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
