@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.windows import running_total
 from shelfline.session import materialize
 
 # Planning factors for expected demand.
@@ -113,3 +114,35 @@ def forecast_accuracy(rows: DataFrame, horizon: int = 28) -> DataFrame:
             .agg(F.sum("demand_units").cast("bigint").alias("actual_units"),
                  F.coalesce(F.sum("forecast_units"), F.lit(0.0)).alias("forecast_units"),
                  error("forecast_units").alias("mae"), error("plain").alias("plain_mae")))
+
+
+def product_segments(valid_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product's class by its share of revenue (``abc``) and by how steadily it sells (``xyz``).
+
+    Products stand by revenue, largest first: A while those before make up less
+    than 80 percent of the total, then B to 95 percent, then C.  ``variation`` is
+    the deviation of monthly units over their mean, months without sales included;
+    X up to 0.5, Y up to 1, else Z.  Units are whole numbers, so their squares are
+    summed exactly and no row per product and empty month is needed.
+    """
+    catalog = products.select("product_id").distinct()
+    sold = valid_sales.filter(F.col("date").isNotNull()).join(catalog, "product_id", "left_semi")
+    monthly = materialize(sold.groupBy("product_id", F.trunc("date", "month").alias("_month")).agg(
+        F.sum("quantity_sold").alias("_units"), F.sum("sales_amount").alias("_revenue")))
+    span = monthly.agg((F.months_between(F.max("_month"), F.min("_month")) + 1).cast("int").alias("_months"),
+                       F.sum("_revenue").alias("_total"))
+    units = F.col("_units").cast("decimal(18,0)")
+    sums = monthly.groupBy("product_id").agg(
+        F.sum("_revenue").alias("revenue"), F.sum(units).cast("decimal(18,0)").alias("_sum"),
+        F.sum((units * units).cast("decimal(28,0)")).cast("decimal(30,0)").alias("_squares"))
+    spread = F.col("_months").cast("decimal(6,0)") * F.col("_squares") - F.col("_sum") * F.col("_sum")
+    rows = (catalog.join(sums, "product_id", "left").crossJoin(F.broadcast(span))  # one row
+            .withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+            .withColumn("variation", F.sqrt(spread.cast("double")) / F.col("_sum").cast("double"))
+            .withColumn("_size", F.when(F.col("revenue") > 0, -F.floor(F.log2("revenue") * 16)).otherwise(F.lit(1 << 20))))
+    ranked = running_total(rows, [], "_size", [F.desc("revenue"), F.col("product_id")], "revenue", "_through")
+    before = F.col("_through") - F.col("revenue")
+    return ranked.select(
+        "product_id", "revenue",
+        F.when(before < 0.8 * F.col("_total"), "A").when(before < 0.95 * F.col("_total"), "B").otherwise("C").alias("abc"),
+        "variation", F.when(F.col("variation") <= 0.5, "X").when(F.col("variation") <= 1, "Y").otherwise("Z").alias("xyz"))

@@ -97,3 +97,8 @@ def forecast_accuracy(spark: SparkSession, root: str, horizon: int = 28) -> Data
     rows = (warehouse_demand(spark, root).join(t.products.select("product_id"), "product_id", "left_semi")
             .join(t.warehouses.select("warehouse_id"), "warehouse_id", "left_semi"))
     return demand.forecast_accuracy(rows, horizon)
+
+
+def product_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Products by share of revenue and steadiness of sales, to decide which to stock closely."""
+    return demand.product_segments(inputs.valid_sales(spark, root), Tables(spark, root).products)

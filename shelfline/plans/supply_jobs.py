@@ -129,6 +129,15 @@ def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("value", F.col("units") * F.col("unit_cost")).drop("unit_cost"))
 
 
+def stockout_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Every spell of lost sales: whether a late supplier, a late order or no order lay behind it, and what it cost."""
+    causes = replenishment.stockout_causes(derived_ledger(spark, root), inputs.repaired_orders(spark, root),
+                                           inputs.cleaned_shipments(spark, root))
+    return causes.join(Tables(spark, root).products.select("product_id", "selling_price"), "product_id", "left").select(
+        "product_id", "warehouse_id", "start_date", "end_date", "lost_units",
+        (F.col("lost_units") * F.col("selling_price")).alias("lost_value"), "cause", "supplier_id")
+
+
 def proposed_orders(spark: SparkSession, root: str, ledger: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, root)
     ledger = ledger if ledger is not None else derived_ledger(spark, root)
