@@ -1,17 +1,15 @@
-"""Search for benchmark passages in a corpus, with their nearness in latent semantic space.
+"""Search for benchmark passages in a corpus by their cosine in latent semantic space.
 
-A stretch of text can only repeat an item if it holds enough of the item's
-words.  Their weights are summed along every text, and the places that reach an
-item's least possible sum are compared with it word by word.  No copy is lost at
-this step, however many items or documents there are.  Passages found are placed
-in the space of the leading singular vectors of all the corpus's passages.
+The space is that of the leading singular vectors of all the corpus's passages
+and of the benchmark's items.  Every stretch of every text is placed in it, and
+those near an item are compared with it word by word.  Both vectors are measured
+within the space, so a copy stays near its item however many items there are.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.hashing import Texts, slices
 
 WINDOW, STEP = 32, 8
-TOGETHER = 256  # items whose sums are held at a time
+TOGETHER = 1024  # steps placed in latent space at a time
 NO_WORD = -2
 DENSE = 8192  # words up to which a task sums pairs of words, which is faster but takes their square in memory
 BARE = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
@@ -94,11 +92,14 @@ def _document_counts(rows: DataFrame, known: Vocabulary) -> tuple[np.ndarray, in
     return total[:-1], int(total[-1])
 
 
-def latent_basis(rows: DataFrame, known: Vocabulary, idf: np.ndarray, rank: int) -> np.ndarray:
+def latent_basis(rows: DataFrame, known: Vocabulary, idf: np.ndarray, rank: int,
+                 owns: Sequence[np.ndarray] = ()) -> np.ndarray:
     """Leading singular vectors of the TF-IDF rows of all passages, by a randomised SVD.
 
     Tasks multiply their own passages with a random matrix; the products, whose
     size depends on the benchmark's words only, are summed by blocks of words.
+    The items, given by their words in ``owns``, weigh as much as all passages,
+    so that the space keeps them apart.
     """
     size = len(idf)
     guess = np.random.default_rng(7).standard_normal((size, min(size, rank + 10))).astype(np.float32)
@@ -143,34 +144,43 @@ def latent_basis(rows: DataFrame, known: Vocabulary, idf: np.ndarray, rank: int)
     product = np.zeros_like(guess)
     for r in rows.coalesce(tasks).mapInArrow(multiply, kind).groupBy("block").applyInArrow(add, kind).collect():
         product[r["block"]:r["block"] + 512] = np.frombuffer(r["part"], np.float32).reshape(-1, guess.shape[1])
+    own = np.zeros_like(guess)
+    for words in owns:
+        word, times = np.unique(words, return_counts=True)
+        value = (times * idf[word])[:, None]
+        own[word] += value * (value * guess[word]).sum(axis=0) / max((value ** 2).sum(), 1e-6)
+    product += own * (np.linalg.norm(product) / max(np.linalg.norm(own), 1e-6) or 1)
     return np.linalg.svd(product, full_matrices=False)[0][:, :rank]
 
 
-def _places(words: np.ndarray, items: list[np.ndarray], weights: np.ndarray, share: float) -> Iterator[tuple[int, int, int]]:
-    """Item, first and last word from which a stretch may hold ``share`` of the item's words.
+def _near_places(words: np.ndarray, table: np.ndarray, items: np.ndarray, sizes: np.ndarray,
+                 near: float) -> Iterator[tuple[int, int, int]]:
+    """Item, first and last word from which a stretch has a latent cosine of at least ``near`` with the item.
 
-    A stretch has one and a half times the item's length.  If it holds that many
-    of the item's words, their weights sum to no less than the item's lightest ones.
+    ``table`` has the latent vector of each word, ``items`` those of the items, of
+    length 1.  A stretch has one and a half times the item's words.
     """
+    reaches = (3 * sizes // 2 + 2 * STEP - 2) // STEP
     steps = -(-len(words) // STEP)
-    padded = np.full(steps * STEP, -1)
-    padded[:len(words)] = words
-    for k in range(0, len(items), TOGETHER):
-        some = items[k:k + TOGETHER]
-        table = np.zeros((len(weights) + 2, len(some)), np.int16)  # the last two rows are for other words
-        for j, own in enumerate(some):
-            table[own, j] = weights[own]
-        sums = np.zeros((steps + 1, len(some)), np.int16)
+    for begin in range(0, steps, TOGETHER):
+        count = min(TOGETHER, steps - begin)
+        padded = np.full((count + reaches.max()) * STEP, -1)
+        part = words[begin * STEP:begin * STEP + len(padded)]
+        padded[:len(part)] = part
+        sums = np.zeros((len(padded) // STEP + 1, table.shape[1]), np.float32)
         for at in range(STEP):
             sums[1:] += table[padded[at::STEP]]
-        sums = np.ascontiguousarray(np.cumsum(sums, axis=0, dtype=np.int64).T)
-        for j, own in enumerate(some):
-            least = np.sort(weights[own])[:math.ceil(share * len(own) - 1e-9)].sum()
-            reach = min(steps, (3 * len(own) // 2 + 2 * STEP - 2) // STEP)
-            held = np.r_[sums[j, reach:], np.full(reach - 1, sums[j, -1])] - sums[j, :-1] >= least
-            edges = np.flatnonzero(np.diff(np.r_[False, held, False].astype(np.int8)))
-            for a, b in edges.reshape(-1, 2).tolist():
-                yield k + j, a * STEP, min(b * STEP, len(words))
+        np.cumsum(sums, axis=0, out=sums)
+        products = items @ sums.T
+        for reach in np.unique(reaches).tolist():
+            some = np.flatnonzero(reaches == reach)
+            along = sums[reach:reach + count] - sums[:count]
+            least = near * np.sqrt(np.einsum("ij,ij->i", along, along)) + 1e-6
+            held = np.zeros((len(some), count + 2), np.int8)
+            held[:, 1:-1] = products[some, reach:reach + count] - products[some, :count] >= least
+            item, edge = np.nonzero(np.diff(held, axis=1))
+            for j, a, b in zip(some[item[::2]].tolist(), edge[::2].tolist(), edge[1::2].tolist()):
+                yield j, (begin + a) * STEP, min((begin + b) * STEP, len(words))
 
 
 def _holds(words: list[int], part: list[int]) -> bool:
@@ -181,14 +191,15 @@ FOUND = "id long, item long, cosine double, common double"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-               rank: int = 256, alike: float = 0.6) -> DataFrame:
+               rank: int = 256, near: float = 0.3, alike: float = 0.6) -> DataFrame:
     """Documents that hold a benchmark item or a paraphrase: ``key``, ``item_id``, ``cosine`` and ``common``.
 
-    A passage leaks when at least ``alike`` of the item's words follow in the
+    A passage is a candidate when its cosine with an item, in a latent space of
+    ``rank`` dimensions, is at least ``near``.  It leaks when at least ``alike`` of the item's words follow in the
     same order within a stretch of one and a half times the item's length, or
     slightly fewer if the item's last words, where the answer stands, are there
-    as written.  ``common`` is that share, and ``cosine`` how near the stretch is to the item in
-    a latent space of ``rank`` dimensions.  ``benchmark`` is held whole by every task, so it has to be small beside the corpus.
+    as written.  ``common`` is that share, and ``cosine`` that of the stretch.
+    ``benchmark`` is held whole by every task, so it has to be small beside the corpus.
 
     Null texts hold nothing; items of fewer than 8 words are skipped, since such
     a phrase proves no leak; equal items report their smallest id; repeated rows
@@ -204,20 +215,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         return empty.withColumnsRenamed(names)
     known = Vocabulary(sorted({w for _, words in items for w in words}))
     counts, n = _document_counts(rows, known)
-    idf = np.log((n + 1) / (counts + 1)).astype(np.float32)
-    basis = latent_basis(rows, known, idf, rank)
+    idf = (np.log((n + 1) / (counts + 1)) + 1 / 16).astype(np.float32)  # words of every document count a little too
     owns = [np.array([known.place[w] for w in words]) for _, words in items]
-    shared = docs.sparkSession.sparkContext.broadcast((known, idf, basis, [k for k, _ in items], owns))
+    table = np.zeros((len(idf) + 2, min(rank, len(idf))), np.float32)  # the last two rows are for other words
+    table[:-2] = idf[:, None] * latent_basis(rows, known, idf, rank, owns)
+    latent = np.array([table[own].sum(axis=0) for own in owns])
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
+    shared = docs.sparkSession.sparkContext.broadcast((known, table, latent, [k for k, _ in items], owns))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, idf, basis, ids, owns = shared.value
-        weights = 1 + np.rint(16 * idf).astype(np.int32)
-        seen = np.zeros(len(idf) + 2, bool)
-        latent = lambda words: (idf[words, None] * basis[words]).sum(axis=0)
+        known, table, latent, ids, owns = shared.value
+        sizes = np.array([len(own) for own in owns])
+        seen = np.zeros(len(table), bool)
         for batch in slices(batches, "text"):
             words, first = known.find(batch.column("text"))
             found: dict[tuple[int, int], tuple[float, int]] = {}
-            for j, a, b in _places(words, owns, weights, alike - 0.1):
+            for j, a, b in _near_places(words, table, latent, sizes, near):
                 own = owns[j]
                 length = 3 * len(own) // 2
                 seen[words[a:b + length]] = True
@@ -240,9 +253,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             if found:
                 cosines = []
                 for (row, j), (_, start) in found.items():
-                    part = words[start:min(start + 3 * len(owns[j]) // 2, first[row + 1])]
-                    x, y = latent(part[part >= 0]), latent(owns[j])
-                    cosines.append(float(x @ y / max(np.linalg.norm(x) * np.linalg.norm(y), 1e-6)))
+                    along = table[words[start:min(start + 3 * len(owns[j]) // 2, first[row + 1])]].sum(axis=0)
+                    cosines.append(float(along @ latent[j] / max(np.linalg.norm(along), 1e-6)))
                 yield pa.record_batch({
                     "id": batch.column("id").take(pa.array([row for row, _ in found])),
                     "item": pa.array([ids[j] for _, j in found], pa.int64()),

@@ -255,6 +255,20 @@ def test_copies_of_thousands_of_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in held}
 
 
+def test_leaks_are_searched_by_latent_cosine(spark):
+    rng = random.Random(11)
+    items = [_prose(rng, 30) for _ in range(20)]
+    changed = items[1].split()
+    changed[3::5] = items[2].split()[3::5]
+    held = [(0, f"{_prose(rng, 40)} {items[0]}"), (1, " ".join(changed)), *((k, _prose(rng, 60)) for k in range(2, 60))]
+    docs = spark.createDataFrame(held, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id: r.cosine for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found.keys() == {0, 1} and found[1] < found[0]
+    nearer = decontaminate.find_leaks(docs, benchmark, near=(found[0] + found[1]) / 2)
+    assert [r.doc_id for r in nearer.collect()] == [0]
+
+
 def test_short_item_among_rare_words(spark):
     rng = random.Random(10)
     item = _prose(rng, 8)
