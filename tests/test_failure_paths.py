@@ -1,5 +1,6 @@
 """Failures leave earlier results alone, and empty or oddly laid out inputs give defined results."""
 
+import csv
 import datetime as dt
 from pathlib import Path
 
@@ -50,6 +51,26 @@ def test_csv_keeps_quotes_and_line_breaks_and_rejects_colliding_headers(spark, t
         documents.read_raw_csv(spark, [str(tmp_path / "none.csv")])
 
 
+def test_raw_csv_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    folder = tmp_path / "export of sales"
+    folder.mkdir()
+    plain = [(str(k), f'size {k}, 5" wide' if k % 7 == 0 else f"name {k}") for k in range(2000)]
+    broken = [("a", 'two\nlines, "quoted"'), ("b", "one"), ("c", "carriage\rreturn")]
+    for name, rows in (("plain.csv", plain), ("broken.csv", broken)):
+        with open(folder / name, "w", newline="", encoding="utf-8") as out:
+            csv.writer(out, lineterminator="\r\n" if rows is plain else "\n").writerows([("SALE ID", "TEXT"), *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = documents.read_raw_csv(spark, [str(folder)])
+        tasks = found.select("sale_id", F.spark_partition_id().alias("task")).where("sale_id not in ('a', 'b', 'c')").select("task").distinct().count()
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 2
+    assert sorted(map(tuple, rows)) == sorted(plain + broken)
+
+
 def test_a_failed_audit_leaves_the_published_ledger(spark, tmp_path, monkeypatch):
     path = output_dir(spark, str(tmp_path), "derived/fact_inventory")
     spark.range(3).write.mode("overwrite").parquet(path)
