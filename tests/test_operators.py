@@ -226,3 +226,12 @@ def test_store_assignment_is_stable_and_regional(spark):
     for s in ("ST2", "ST3", "ST4"):
         hs = int(hashlib.md5(s.encode()).hexdigest()[:8], 16)
         assert got[s] == (["W1", "W2", "W3"][hs % 3], None)
+
+
+def test_first_per_key_deals_rows_out_before_it_sorts_them(spark):
+    rows = spark.range(0, 2000, 1, 1).select(F.lit("hot").alias("k"), F.col("id").cast("string").alias("v"))
+    first = cleaning.first_per_key(rows, "k", ["v"])
+    assert [tuple(r) for r in first.collect()] == [("hot", "0")]
+    plan = first._jdf.queryExecution().sparkPlan().toString().splitlines()
+    lowest_sum = max(k for k, line in enumerate(plan) if "Aggregate" in line)
+    assert any("RepartitionByExpression" in line or "Exchange" in line for line in plan[lowest_sum:])
