@@ -235,3 +235,13 @@ def test_first_per_key_deals_rows_out_before_it_sorts_them(spark):
     plan = first._jdf.queryExecution().sparkPlan().toString().splitlines()
     lowest_sum = max(k for k, line in enumerate(plan) if "Aggregate" in line)
     assert any("RepartitionByExpression" in line or "Exchange" in line for line in plan[lowest_sum:])
+
+
+def test_repeated_ids_are_counted_apart_from_the_other_checks(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", -1), ("a", None), ("b", 2), (None, 3), (None, 4)], "id string, n int")
+    report = quality.run_checks(rows, quality.TableChecks("t", "id", non_negative=("n",)))
+    assert {(r.check, r.column): r.violations for r in report.collect()} == {
+        ("NULL_CHECK", "id"): 2, ("NULL_CHECK", "n"): 1, ("DUPLICATE_CHECK", "id"): 3, ("NEGATIVE_VALUE_CHECK", "n"): 1}
+    plan = report._jdf.queryExecution().sparkPlan().toString().splitlines()
+    by_id = [line for line in plan if "Aggregate(key" in line and "=[id#" in line]
+    assert by_id and not any("count" in line for line in by_id)
