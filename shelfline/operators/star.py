@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,27 +91,37 @@ def constraint_counts(df: DataFrame, rules: TableRules) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def quarantine_split(df: DataFrame, rules: TableRules) -> tuple[DataFrame, DataFrame]:
+def quarantine_split(df: DataFrame, rules: TableRules,
+                     columns: Sequence[Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split fact rows into (kept, quarantined with a reason) by the table's rules.
 
     Ids are unique once a fact is cleaned, so repeated ids are not looked for.
+    Both parts have ``columns``, all of ``df`` by default.  These are made after
+    the split, so each row is brought into shape once.
     """
+    columns = columns or [F.col(c) for c in df.columns]
     data, flags = _with_parent_flags(df, rules)
-    reasons = [F.when(F.col(rules.key).isNull(), F.lit(f"NULL {rules.key}"))]
-    reasons += [F.when(F.col(c).isNull(), F.lit(f"NULL {c}")) for c in rules.not_null if c != rules.key]
-    reasons += [F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"no parent for {col}"))
-                for (col, _, _), flag in zip(rules.foreign_keys, flags)]
+    faults = [(F.col(rules.key).isNull(), f"NULL {rules.key}")]
+    faults += [(F.col(c).isNull(), f"NULL {c}") for c in rules.not_null if c != rules.key]
+    faults += [(F.col(col).isNotNull() & F.col(flag).isNull(), f"no parent for {col}")
+               for (col, _, _), flag in zip(rules.foreign_keys, flags)]
     if rules.max_id_length is not None:
-        reasons.append(F.when(F.length(rules.key) > rules.max_id_length, F.lit(f"{rules.key} too long")))
-    tagged = data.withColumn("_reason", F.concat_ws("; ", F.array_compact(F.array(*reasons))))
-    kept = tagged.filter(F.col("_reason") == "").select(*df.columns)
-    bad = tagged.filter(F.col("_reason") != "").select(F.lit(rules.table_name).alias("table_name"),
-                                                        F.col("_reason").alias("reason"),
-                                                        F.to_json(F.struct(*df.columns)).alias("row"))
+        faults.append((F.length(rules.key) > rules.max_id_length, f"{rules.key} too long"))
+    faulty = reduce(or_, [fault for fault, _ in faults])
+    kept = data.filter(~faulty).select(*columns)
+    bad = data.filter(faulty).select(
+        F.lit(rules.table_name).alias("table_name"),
+        F.concat_ws("; ", *[F.when(fault, F.lit(reason)) for fault, reason in faults]).alias("reason"),
+        F.to_json(F.struct(*columns)).alias("row"))
     return kept, bad
 
 
+def declared_columns(ddl: str) -> list[Column]:
+    """The declared columns in declared order and types."""
+    fields = [part.strip().split(" ", 1) for part in ddl.split(", ")]
+    return [F.col(name).cast(dtype).alias(name) for name, dtype in fields]
+
+
 def conform_to(df: DataFrame, ddl: str) -> DataFrame:
     """Select the declared columns in declared order and types."""
-    fields = [part.strip().split(" ", 1) for part in ddl.split(", ")]
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in fields])
+    return df.select(*declared_columns(ddl))

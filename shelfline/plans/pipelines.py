@@ -45,15 +45,27 @@ def etl_run(spark: SparkSession, root: str) -> DataFrame:
 def refresh_stages():
     """The scheduled stages in dependency order, each a (spark, root) job.
 
-    The stock job builds the ledger; the stages after it read the table it wrote.
+    The first stage cleans the facts and the stock job builds the ledger; the
+    stages after them read the tables they wrote.  A stage that runs without the
+    first one cleans the exports itself.
     """
     from shelfline.plans import aging_jobs, catalog_jobs, inventory_jobs, star_jobs, supply_jobs
 
+    processed = set()
+
+    def etl(spark: SparkSession, root: str) -> DataFrame:
+        report = etl_run(spark, root)
+        processed.add(root)
+        return report
+
+    on_facts = lambda job: lambda spark, root, *ledger: job(spark, root, *ledger, stored=root in processed)
     on_ledger = lambda job: lambda spark, root: job(spark, root, inventory_jobs.stored_ledger(spark, root))
-    return [("etl_run", etl_run), ("catalog_build", catalog_jobs.catalog_build),
-            ("series_ingest", catalog_jobs.series_ingest), ("inventory_build", inventory_jobs.inventory_build),
-            ("shipment_scoring", supply_jobs.shipment_scoring), ("aging_build", on_ledger(aging_jobs.aging_build)),
-            ("replenishment_plan", on_ledger(supply_jobs.replenishment_plan)), ("star_publish", star_jobs.star_publish)]
+    return [("etl_run", etl), ("catalog_build", catalog_jobs.catalog_build),
+            ("series_ingest", catalog_jobs.series_ingest), ("inventory_build", on_facts(inventory_jobs.inventory_build)),
+            ("shipment_scoring", on_facts(supply_jobs.shipment_scoring)),
+            ("aging_build", on_ledger(on_facts(aging_jobs.aging_build))),
+            ("replenishment_plan", on_ledger(supply_jobs.replenishment_plan)),
+            ("star_publish", on_facts(star_jobs.star_publish))]
 
 
 def daily_refresh(spark: SparkSession, root: str, stages=None) -> DataFrame:

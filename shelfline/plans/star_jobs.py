@@ -15,16 +15,16 @@ from shelfline.sources.tables import Tables
 FACT_ORDER = ("fact_sales", "fact_inventory", "fact_purchase_orders", "fact_shipments", "fact_inventory_aging")
 
 
-def _star_inputs(spark: SparkSession, root: str):
+def _star_inputs(spark: SparkSession, root: str, stored: bool = False):
     t = Tables(spark, root)
     dims = {"dim_product": t.products, "dim_supplier": t.suppliers, "dim_warehouse": t.warehouses,
             "dim_store": t.stores, "dim_date": calendar_days(spark)}
     facts = {
-        "fact_sales": cleaning.conform_sales(inputs.cleaned_sales(spark, root)),
-        "fact_inventory": cleaning.stock_measures(inputs.cleaned_stock_levels(spark, root)),
-        "fact_purchase_orders": inputs.cleaned_purchase_orders(spark, root),
-        "fact_shipments": inputs.cleaned_shipments(spark, root),
-        "fact_inventory_aging": inputs.cleaned_lots(spark, root),
+        "fact_sales": inputs.cleaned_sales(spark, root, stored),
+        "fact_inventory": cleaning.stock_measures(inputs.cleaned_stock_levels(spark, root, stored)),
+        "fact_purchase_orders": inputs.cleaned_purchase_orders(spark, root, stored),
+        "fact_shipments": inputs.cleaned_shipments(spark, root, stored),
+        "fact_inventory_aging": inputs.cleaned_lots(spark, root, stored),
     }
     return dims, facts
 
@@ -67,12 +67,13 @@ def _rules(dims: dict, facts: dict, orders: DataFrame) -> dict:
 def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations of the ten star tables, one row per table, constraint and column."""
     dims, facts = _star_inputs(spark, root)
+    facts["fact_sales"] = cleaning.conform_sales(facts["fact_sales"])
     rules = _rules(dims, facts, facts["fact_purchase_orders"])
     tables = dims | facts
     return quality.union_all([star.constraint_counts(tables[name], r) for name, r in rules.items()])
 
 
-def star_publish(spark: SparkSession, root: str) -> DataFrame:
+def star_publish(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     """Full refresh of the star: dimensions, then facts with rule-breaking rows quarantined.
 
     Orders are settled before shipments, which must reference a published order.
@@ -80,17 +81,20 @@ def star_publish(spark: SparkSession, root: str) -> DataFrame:
     job before anything is written.  All tables change over in one step, so
     readers never see those of two runs (see ``sinks.publish``).
     """
-    dims, facts = _star_inputs(spark, root)
+    dims, facts = _star_inputs(spark, root, stored)
     empty = [name for name, df in dims.items() if df.isEmpty()]
     if empty:
         raise ValueError(f"refusing to publish: empty dimension(s) {', '.join(empty)}")
     dims = {name: star.conform_to(df, star.STAR_SCHEMAS[name]) for name, df in dims.items()}
-    facts = {name: materialize(star.conform_to(df, star.STAR_SCHEMAS[name])) for name, df in facts.items()}
+    columns = {name: star.declared_columns(star.STAR_SCHEMAS[name]) for name in facts}
+    columns["fact_sales"] = cleaning.conformed_columns(cleaning.SALES_FACT_SCHEMA)
+    if not stored:  # they are read more than once
+        facts = {name: materialize(df) for name, df in facts.items()}
     ready, quarantined = dict(dims), []
     for names in (("fact_sales", "fact_inventory", "fact_purchase_orders"), ("fact_shipments", "fact_inventory_aging")):
         rules = _rules(dims, facts, ready.get("fact_purchase_orders", facts["fact_purchase_orders"]))
         for name in names:
-            ready[name], bad = star.quarantine_split(facts[name], rules[name])
+            ready[name], bad = star.quarantine_split(facts[name], rules[name], columns[name])
             quarantined.append(bad)
     for name in ("fact_sales", "fact_inventory", "fact_purchase_orders"):
         if ready[name].isEmpty():

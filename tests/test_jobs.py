@@ -179,6 +179,15 @@ def test_star_publish_and_refresh(spark, data_dir):
     assert set(status.values()) == {"OK"} and len(status) == 8
 
 
+def test_refresh_cleans_each_export_once(spark, data_dir, monkeypatch):
+    root, cleaned = f"{data_dir}/sf0.001", []
+    for name in ("clean_sales", "clean_stock_levels", "clean_purchase_orders", "clean_shipments", "clean_lots"):
+        monkeypatch.setattr(cleaning, name, lambda raw, name=name, clean=getattr(cleaning, name): cleaned.append(name) or clean(raw))
+    stages = [s for s in pipelines.refresh_stages() if s[0] in ("etl_run", "inventory_build", "shipment_scoring", "star_publish")]
+    assert {r.status for r in pipelines.daily_refresh(spark, root, stages).collect()} == {"OK"}
+    assert len(cleaned) == len(set(cleaned)) == 5
+
+
 def test_refresh_stops_after_a_failure(spark, data_dir):
     def boom(spark, root):
         raise RuntimeError("stage failed")
